@@ -14,8 +14,18 @@ from followtrack.operators.ordering import first_per_group, join_null_safe, with
 from followtrack.operators.sequence import with_next_position_value, with_previous
 
 SNAPSHOT_COLUMNS = [f.name for f in schemas.SNAPSHOTS.fields]
-LATEST_ORDER = [F.desc_nulls_first("checked_at"), F.desc("id")]
-LEADERBOARD_ORDER = [F.desc_nulls_first("follower_count"), F.asc("username"), F.asc("account_id")]
+
+
+def latest_order():
+    """Newest first: NULL checked_at counts as the latest; ties to the higher id."""
+    return [F.desc_nulls_first("checked_at"), F.desc("id")]
+
+
+def leaderboard_order():
+    """Follower count descending with NULL first, then username and account id."""
+    return [F.desc_nulls_first("follower_count"), F.asc("username"), F.asc("account_id")]
+
+
 # Fields whose change makes a new profile version (text and picture).
 VERSION_FIELDS = ["full_name", "biography", "profile_pic_url"]
 
@@ -28,14 +38,14 @@ def active_accounts(accounts: DataFrame) -> DataFrame:
 def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     """Each account's most recent history row: greatest checked_at, NULL counting as the
     latest, ties to the higher id.  NULL account_id rows form one group of their own."""
-    return first_per_group(snapshots, ["account_id"], LATEST_ORDER)
+    return first_per_group(snapshots, ["account_id"], latest_order())
 
 
 def ranked_latest(accounts: DataFrame, latest: DataFrame) -> DataFrame:
     """Active accounts joined to their latest row, numbered in leaderboard order."""
     active = active_accounts(accounts).withColumnRenamed("id", "account_id")
     joined = active.join(latest.drop("id"), "account_id", "inner")
-    ranked = with_position(joined, LEADERBOARD_ORDER, "position")
+    ranked = with_position(joined, leaderboard_order(), "position")
     return ranked.select(
         "position", "account_id", "username", *schemas.PROFILE_FIELDS, "checked_at"
     )

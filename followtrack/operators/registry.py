@@ -16,12 +16,16 @@ from followtrack.functions.text import is_blank, normalized_handle
 from followtrack.operators.ordering import rank_within, with_position
 
 _ENTRY = "struct<username variant, status variant>"
-LISTING_ORDER = [F.desc_nulls_first("created_at"), F.desc("id")]
+
+
+def listing_order():
+    """Newest first: NULL created_at first, then id descending."""
+    return [F.desc_nulls_first("created_at"), F.desc("id")]
 
 
 def account_listing(accounts: DataFrame) -> DataFrame:
     """Every account, newest first (NULL created_at first, then id descending), numbered."""
-    return with_position(accounts, LISTING_ORDER, "position").select(
+    return with_position(accounts, listing_order(), "position").select(
         "position", "id", "username", "status", "created_at"
     )
 
