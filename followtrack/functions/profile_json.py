@@ -72,7 +72,8 @@ def _count_reading(c: Column):
 
 def _fallback_count(doc: Column, body: Column):
     """Last key of the user object, in document order, whose name contains 'follow' (any
-    case) and whose value is an object with key ``count``: (key, count value)."""
+    case) and whose value is an object with key ``count``: (key, count value).  VARIANT
+    objects keep their keys sorted, so the order comes from the raw text."""
     user_text = F.get_json_object(body, USER_PATH)
     keys = F.array_distinct(F.json_object_keys(user_text))
     user_map = F.try_variant_get(doc, USER_PATH, "map<string,variant>")
@@ -93,22 +94,25 @@ def classify_responses(responses: DataFrame, follow_key_fallback: bool = False)
     fallback, count_key.  Narrow: no shuffle, one JSON parse per body.
     """
     passthrough = ["request_id", "sweep_id", "username", "http_status", "fetched_at"]
-    doc = F.try_parse_json("body")
-    parts = [doc.alias("doc"), F.try_variant_get(doc, USER_PATH, _USER_STRUCT).alias("u")]
-    if follow_key_fallback:
-        fb_key, fb_count = _fallback_count(doc, F.col("body"))
-        parts += [fb_key.alias("fb_key"), fb_count.alias("fb_count")]
-    # explode(array(...)) keeps Catalyst from copying the parse into later filters.
-    parsed = responses.select(*passthrough, F.explode(F.array(F.struct(*parts))).alias("p"))
-
-    u = F.col("p.u")
+    carried = passthrough + (["body"] if follow_key_fallback else [])
+    # explode(array(...)) is a barrier: Catalyst cannot copy the parse into later
+    # projections or filters, so each body is parsed exactly once.
+    parsed = responses.select(*carried, F.explode(F.array(F.try_parse_json("body"))).alias("doc"))
+    doc = F.col("doc")
+    u = F.try_variant_get(doc, USER_PATH, _USER_STRUCT)
+    with_user = parsed.select(*carried, "doc", F.explode(F.array(u)).alias("u"))
+
+    u = F.col("u")
     efb = u.getField("edge_followed_by")
     usual = _count_holder(efb)
     if follow_key_fallback:
-        count = F.when(efb.isNotNull(), usual).otherwise(F.col("p.fb_count"))
+        fb_key, fb_count = _fallback_count(doc, F.col("body"))
+        needed = efb.isNull() & u.isNotNull()
+        fb_key, fb_count = F.when(needed, fb_key), F.when(needed, fb_count)
+        count = F.when(efb.isNotNull(), usual).otherwise(fb_count)
         count_key = (
             F.when(efb.isNotNull() & usual.isNotNull(), F.lit("edge_followed_by"))
-            .when(efb.isNull() & F.col("p.fb_count").isNotNull(), F.col("p.fb_key"))
+            .when(efb.isNull() & fb_count.isNotNull(), fb_key)
         )
     else:
         count = usual
@@ -119,7 +123,7 @@ def classify_responses(responses: DataFrame, follow_key_fallback: bool = False)
 
     outcome = (
         F.when(~F.col("http_status").eqNullSafe(200), F.lit("http_error"))
-        .when(F.col("p.doc").isNull(), F.lit("bad_json"))
+        .when(doc.isNull(), F.lit("bad_json"))
         .when(u.isNull(), F.lit("no_user"))
         .when(count.isNull() | F.coalesce(minus_one, F.lit(False)), F.lit("no_count"))
         .when(~F.coalesce(readable, F.lit(False)) | F.coalesce(too_long, F.lit(False)),
@@ -143,7 +147,7 @@ def classify_responses(responses: DataFrame, follow_key_fallback: bool = False)
     ]
     if count_key is not None:
         fields.append(count_key.alias("count_key"))
-    staged = parsed.select(*passthrough, F.explode(F.array(F.struct(*fields))).alias("r"))
+    staged = with_user.select(*passthrough, F.explode(F.array(F.struct(*fields))).alias("r"))
     ok = F.col("r.outcome") == "ok"
     out = [*passthrough, F.col("r.outcome").alias("outcome")]
     out += [F.when(ok, F.col(f"r.{c}")).alias(c) for c in schemas.PROFILE_FIELDS]

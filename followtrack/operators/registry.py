@@ -94,10 +94,11 @@ def flatten_account_lists(submissions: DataFrame) -> tuple[DataFrame, DataFrame]
     def good(e):
         s = F.try_variant_get(e, "$", _ENTRY)
         status = s.getField("status")
-        return (
+        return F.coalesce(
             s.isNotNull()
             & (F.schema_of_variant(s.getField("username")) == "STRING")
-            & (status.isNull() | F.schema_of_variant(status).isin("VOID", "STRING"))
+            & (status.isNull() | F.schema_of_variant(status).isin("VOID", "STRING")),
+            F.lit(False),
         )
 
     reason = (

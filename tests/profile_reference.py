@@ -35,6 +35,8 @@ def _count(c):
         ok = _MIN <= r <= _MAX
         return c == -1.0, r if ok else None, ok
     if isinstance(c, Decimal):
+        if not c.is_finite() or abs(c) > _MAX + 1:
+            return c == -1, None, False
         r = int(c.quantize(Decimal(1), rounding=ROUND_HALF_UP))
         ok = _MIN <= r <= _MAX
         return c == -1, r if ok else None, ok
