@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     BooleanType,
+    DateType,
     IntegerType,
     LongType,
     StringType,
@@ -77,6 +78,13 @@ ACCOUNT_REQUESTS = _schema(
     ("status_given", BooleanType()),
 )
 
+# History as the sweep stores it: the snapshot columns, the request that produced the
+# row, and the observation date the folders are partitioned by.
+STORED_HISTORY = StructType(
+    [*SNAPSHOTS.fields, StructField("request_id", LongType(), True),
+     StructField("checked_date", DateType(), True)]
+)
+
 # Stored table name -> schema.  Names are the file stems of the landed Parquet tables.
 TABLES = {
     "accounts": ACCOUNTS,

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from followtrack import schemas
 from followtrack.functions.profile_json import classify_responses
-from followtrack.plans.sweep_jobs import run_sweep
+from followtrack.plans.sweep_jobs import read_history, run_sweep
 from followtrack.session import path_exists, use_profile_semantics
 from followtrack.sources.landing import read_response_stream
 from followtrack.sources.tables import read_table
@@ -57,7 +57,7 @@ def start_ingest(
         base = _next_id(spark, ledger, batch_seq, first_history_id)
         name = f"{job}-{batch_seq:08d}"
         paths = run_sweep(spark, accounts, batch, out, name, base, include_unanswered=False)
-        added = spark.read.parquet(paths["history"]).count()
+        added = read_history(spark, paths["history"]).count()
         spark.createDataFrame(
             [(batch_seq, base + added - 1)], "batch_seq long, last_id long"
         ).write.mode("overwrite").parquet(f"{ledger}/batch={batch_seq:08d}")
@@ -69,4 +69,4 @@ def start_ingest(
 
 def ingested_history(spark: SparkSession, out: str) -> DataFrame:
     """The history rows the stream has appended so far."""
-    return spark.read.parquet(f"{out}/history")
+    return read_history(spark, f"{out}/history")

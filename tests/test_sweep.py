@@ -11,7 +11,7 @@ import pytest
 from compare import assert_same_rows
 from followtrack import schemas
 from followtrack.operators import sweep
-from followtrack.plans.sweep_jobs import run_sweep
+from followtrack.plans.sweep_jobs import read_history, run_sweep
 from followtrack.session import use_profile_semantics
 from profile_reference import classify
 
@@ -80,10 +80,10 @@ def test_rerun_replaces_its_own_batch(spark, data_dir, scratch):
     acc, resp = _tables(spark, data_dir / "sf0.001")
     parsed = sweep.parse_distinct(resp)
     first = run_sweep(spark, acc, parsed, str(scratch), "b1", 1000)
-    n1 = spark.read.parquet(first["history"]).count()
+    n1 = read_history(spark, first["history"]).count()
     again = run_sweep(spark, acc, parsed, str(scratch), "b1", 1000)
     history = spark.read.parquet(str(scratch / "history"))
-    assert history.count() == n1 == spark.read.parquet(again["history"]).count()
+    assert history.count() == n1 == read_history(spark, again["history"]).count()
     ids = [r.id for r in history.collect()]
     assert sorted(ids) == list(range(1000, 1000 + n1))
     assert "checked_date" in history.columns
