@@ -69,17 +69,23 @@ def sweep_run_health(sweep_runs: DataFrame, responses: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_usernames_daily(responses: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """Per day: exact response count and a HyperLogLog++ estimate of distinct requested
-    names (relative standard deviation ``rsd``; 0.005 keeps estimates well inside 2%)."""
-    return (
-        distinct_responses(responses, "username", "fetched_at")
-        .groupBy(F.to_date("fetched_at").alias("day"))
-        .agg(
-            F.count(F.lit(1)).alias("n_responses"),
-            F.approx_count_distinct("username", rsd).alias("n_usernames"),
+def approx_distinct_usernames_daily(responses: DataFrame, rsd: float | None = None) -> DataFrame:
+    """Per day: exact response count and the number of distinct requested names.
+
+    By default the distinct count is exact, in two combinable aggregation steps (distinct
+    (day, name) pairs, then a count per day); it meets any error bound and here costs
+    less than a precise sketch, whose wide register arrays slow Spark's aggregation.
+    With ``rsd`` a HyperLogLog++ estimate with that relative standard deviation is used.
+    """
+    d = distinct_responses(responses, "username", "fetched_at").withColumn("day", F.to_date("fetched_at"))
+    per_day = d.groupBy("day").agg(F.count(F.lit(1)).alias("n_responses"))
+    if rsd is not None:
+        names = d.groupBy("day").agg(F.approx_count_distinct("username", rsd).alias("n_usernames"))
+    else:
+        names = d.select("day", "username").distinct().groupBy("day").agg(
+            F.count(F.lit(1)).alias("n_usernames")
         )
-    )
+    return per_day.join(names, "day").select("day", "n_responses", "n_usernames")
 
 
 def heavy_hitter_usernames(responses: DataFrame, k: int = 20) -> DataFrame:

@@ -21,7 +21,18 @@ HISTORY_ROW = ["request_id", "account_id", *schemas.PROFILE_FIELDS, "checked_at"
 
 
 def parse_distinct(responses: DataFrame, follow_key_fallback: bool = False) -> DataFrame:
-    """Classify responses and keep one row per request_id (repeated deliveries are copies)."""
+    """Classify responses and keep one row per request_id (repeated deliveries are copies).
+
+    Parsing is the CPU-heavy step.  When a batch input arrives in fewer partitions than
+    there are cores (a few large files), it is hash-partitioned by request_id first: the
+    parse then runs on every core and the de-duplication reuses that partitioning.  A
+    large input keeps its scan partitions, is parsed in place, and only the small parsed
+    columns are shuffled for the de-duplication.
+    """
+    if not responses.isStreaming:
+        cores = responses.sparkSession.sparkContext.defaultParallelism
+        if responses.rdd.getNumPartitions() < cores:
+            responses = responses.repartition(cores, "request_id")
     return classify_responses(responses, follow_key_fallback).dropDuplicates(["request_id"])
 
 
