@@ -52,33 +52,38 @@ def with_previous(
         .drop("_sq_n", "_sq_tmin", "_sq_tmax")
     )
 
-    # Last row and size of every (key, segment): one aggregate, trimmed before the shuffle.
+    # Last row and size of every (key, segment): one aggregate, combined map-side.
     last = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_sq_v_{c}") for c in cols]))
     summary = segmented.groupBy(*keys, "_sq_seg").agg(
         F.count(F.lit(1)).alias("_sq_cnt"), last.alias("_sq_last")
     )
+    # One carry row per (key, segment) holding the last row of the segment before it; a
+    # key has about n / segment_rows segments, so this window is small.
     by_seg = Window.partitionBy(*keys).orderBy("_sq_seg")
     earlier = by_seg.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
         *keys,
         "_sq_seg",
+        F.lit(0).alias("_sq_row"),
         F.coalesce(F.sum("_sq_cnt").over(earlier), F.lit(0)).alias("_sq_off"),
-        F.lag(F.lit(True)).over(by_seg).alias("_sq_carry_has"),
-        *[F.lag(F.col("_sq_last").getField(f"_sq_v_{c}")).over(by_seg).alias(f"_sq_carry_{c}") for c in cols],
+        F.coalesce(F.lag(F.lit(True)).over(by_seg), F.lit(False)).alias("_sq_flag"),
+        *[F.lag(F.col("_sq_last").getField(f"_sq_v_{c}")).over(by_seg).alias(c) for c in cols],
     )
-
-    within = Window.partitionBy(*keys, "_sq_seg").orderBy(*order)
-    local = segmented.withColumn("_sq_rn", F.row_number().over(within))
-    for c in cols:
-        local = local.withColumn(f"_sq_lag_{c}", F.lag(c).over(within))
-    out = join_null_safe(local, carry, [*keys, "_sq_seg"])
-    first = F.col("_sq_rn") == 1
-    for c in cols:
-        out = out.withColumn(
-            f"{prefix}{c}", F.when(first, F.col(f"_sq_carry_{c}")).otherwise(F.col(f"_sq_lag_{c}"))
-        )
-    out = out.withColumn("has_prev", ~first | F.coalesce(F.col("_sq_carry_has"), F.lit(False)))
-    out = out.withColumn("seq_pos", F.col("_sq_off") + F.col("_sq_rn"))
+    rows = segmented.select(
+        "*", F.lit(1).alias("_sq_row"), F.lit(None).cast("long").alias("_sq_off"),
+        F.lit(True).alias("_sq_flag"),
+    )
+    # The carry row sorts first in its segment, so lag() of the segment's first row reads
+    # it; everything happens in one window pass over one shuffle.
+    both = rows.unionByName(carry, allowMissingColumns=True)
+    within = Window.partitionBy(*keys, "_sq_seg").orderBy(F.col("_sq_row"), *order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = both.select(
+        "*",
+        *[F.lag(c).over(within).alias(f"{prefix}{c}") for c in cols],
+        F.coalesce(F.lag("_sq_flag").over(within), F.lit(False)).alias("has_prev"),
+        (F.first("_sq_off", ignorenulls=True).over(so_far) + F.row_number().over(within) - 1).alias("seq_pos"),
+    ).where(F.col("_sq_row") == 1)
     helper = [c for c in out.columns if c.startswith("_sq_")]
     return out.drop(*helper)
 
