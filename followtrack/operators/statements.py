@@ -7,13 +7,13 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """The text of ``<name>.sql`` next to this module."""
     return resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
-def reference_names() -> list[str]:
-    """Every query that has a reference statement."""
+def expected_names() -> list[str]:
+    """Every query that has a DuckDB statement."""
     return sorted(
         p.name[: -len(".sql")] for p in resources.files(__package__).iterdir() if p.name.endswith(".sql")
     )

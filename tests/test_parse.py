@@ -5,10 +5,11 @@ from __future__ import annotations
 import duckdb
 import pytest
 
+from followtrack.operators import history
 from followtrack.operators.sweep import parse_distinct
-from followtrack.schemas import RESPONSES
+from followtrack.schemas import ACCOUNTS, RESPONSES, SNAPSHOTS
 from followtrack.session import use_profile_semantics
-from profile_reference import classify
+from profile_rules import classify
 
 
 def U(x):
@@ -19,6 +20,7 @@ def C(x):
     return U('{"edge_followed_by":{"count":' + x + "}}")
 
 
+# Made-up collector responses for the test, including deliberately broken bodies.
 # (status, body, outcome, [follower_count, profile_pic_url, full_name, biography])
 CASES = [
     (200, U('{"edge_followed_by":{"count":10},"profile_pic_url_hd":"hd","profile_pic_url":"sd","full_name":"N","biography":"B"}'), "ok", [10, "hd", "N", "B"]),
@@ -121,3 +123,15 @@ def test_each_body_is_parsed_once(spark, data_dir):
     plan = parse_distinct(table).where("outcome = 'ok'")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_status_filter_and_group_limit_reach_the_plan(spark, data_dir):
+    root = data_dir / "sf0.01"
+    accounts = spark.read.schema(ACCOUNTS).parquet(str(root / "accounts.parquet"))
+    snaps = spark.read.schema(SNAPSHOTS).parquet(str(root / "profile_snapshots.parquet"))
+    plan = history.latest_snapshot(snaps)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    scan = history.active_accounts(accounts)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [IsNotNull(status), EqualTo(status,active)]" in scan
+    assert "ReadSchema: struct<id:bigint,username:string,status:string>" in scan
+

@@ -26,6 +26,7 @@ def _submissions(spark, payloads):
 
 
 def test_upsert_hand_case(spark):
+    # Made-up handles and lists for the test.
     use_profile_semantics(spark)
     t0 = datetime(2023, 1, 1)
     accounts = _accounts(spark, [(1, "a", "active", t0), (2, "b", "paused", t0)])
@@ -45,6 +46,7 @@ def test_upsert_hand_case(spark):
 
 
 def test_invalid_documents_change_nothing(spark):
+    # Made-up submissions for the test, most of them deliberately malformed.
     use_profile_semantics(spark)
     payloads = ["not json", '{"accounts": {}}', '{"accountz": []}', '{"accounts": [1]}',
                 '{"accounts": [{"status": "active"}]}', '{"accounts": [{"username": 5}]}',

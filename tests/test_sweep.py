@@ -13,7 +13,7 @@ from followtrack import schemas
 from followtrack.operators import sweep
 from followtrack.plans.sweep_jobs import read_history, run_sweep
 from followtrack.session import use_profile_semantics
-from profile_reference import classify
+from profile_rules import classify
 
 
 def _tables(spark, root):

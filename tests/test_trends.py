@@ -75,7 +75,8 @@ def test_anomalies_match_brute_force(spark, data_dir):
 
 
 def test_forecast_is_exact_on_a_straight_line(spark):
-    """Held-out check: counts growing by exactly 50 a day are forecast exactly."""
+    """Held-out check: counts growing by exactly 50 a day are forecast exactly (made-up
+    history for the test)."""
     t0 = datetime(2024, 3, 1)
     acc = spark.createDataFrame([(1, "line", "active", t0), (2, "flat", "active", t0)], schemas.ACCOUNTS)
     rows = [(i, 1, 1000 + 50 * i, "", "", "", t0 + timedelta(days=i)) for i in range(10)]
