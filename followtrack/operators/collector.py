@@ -98,3 +98,11 @@ def heavy_hitter_usernames(responses: DataFrame, k: int = 20) -> DataFrame:
     return number_bounded(top, [F.desc("n_estimate"), F.asc("username")], "rank").select(
         F.col("rank").cast("int").alias("rank"), "username", "n_estimate"
     )
+
+
+def outcome_daily(parsed: DataFrame) -> DataFrame:
+    """Classified responses per calendar day and outcome: the batch counterpart of the
+    hourly stream monitor, for any account, tracked or not."""
+    return parsed.groupBy(F.to_date("fetched_at").alias("day"), "outcome").agg(
+        F.count(F.lit(1)).alias("n")
+    )

@@ -267,3 +267,8 @@ def approx_distinct_usernames_daily(spark: SparkSession, root: str) -> DataFrame
 
 def heavy_hitter_usernames(spark: SparkSession, root: str) -> DataFrame:
     return collector.heavy_hitter_usernames(Tables(spark, root).responses())
+
+
+def outcome_daily(spark: SparkSession, root: str) -> DataFrame:
+    _, parsed = _parsed(spark, root)
+    return collector.outcome_daily(parsed)

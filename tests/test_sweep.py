@@ -101,3 +101,17 @@ def test_failure_streaks_hand_case(spark):
     got = {r.account_id: r for r in sweep.failure_streaks(acc, sweep.parse_distinct(resp)).collect()}
     assert (got[1].attempts, got[1].current_failures, got[1].last_ok_at) == (3, 2, datetime(2024, 1, 1))
     assert (got[2].attempts, got[2].current_failures, got[2].last_ok_at) == (1, 1, None)
+
+
+def test_outcome_daily_counts_every_distinct_response(spark, data_dir):
+    from followtrack.operators.collector import outcome_daily
+
+    use_profile_semantics(spark)
+    root = data_dir / "odd"
+    _, resp = _tables(spark, root)
+    got = {(r.day, r.outcome): r.n for r in outcome_daily(sweep.parse_distinct(resp)).collect()}
+    rows = duckdb.connect().execute(
+        f"SELECT DISTINCT request_id, http_status, body, fetched_at FROM '{root}/fetch_responses.parquet'"
+    ).fetchall()
+    expected = Counter((at.date(), classify(st, body)[0]) for _, st, body, at in rows)
+    assert got == dict(expected)
