@@ -42,9 +42,9 @@ def _count_holder(v: Column) -> Column:
     return F.try_variant_get(v, "$", "struct<count variant>").getField("count")
 
 
-def _count_reading(c: Column):
-    """(is the number -1, integer value or NULL, readable) for a count value ``c``."""
-    kind = F.schema_of_variant(c)
+def _count_reading(c: Column, kind: Column):
+    """(is the number -1, integer value or NULL, readable) for a count value ``c`` whose
+    VARIANT type name is ``kind``."""
     is_int = kind.rlike(_INT_TYPES)
     is_dec = kind.startswith("DECIMAL")
     is_dbl = kind.isin("DOUBLE", "FLOAT")
@@ -117,7 +117,15 @@ def classify_responses(responses: DataFrame, follow_key_fallback: bool = False)
     else:
         count = usual
         count_key = None
-    minus_one, value, readable = _count_reading(count)
+    # The count and its type are read once per row; the tests below reuse the columns.
+    extra = [count_key.alias("_count_key")] if count_key is not None else []
+    with_count = with_user.select(
+        *passthrough, "doc", "u", count.alias("_count"),
+        F.schema_of_variant(count).alias("_count_kind"), *extra,
+    )
+    count = F.col("_count")
+    count_key = F.col("_count_key") if extra else None
+    minus_one, value, readable = _count_reading(count, F.col("_count_kind"))
     full_name = _present_or(u.getField("full_name"), "")
     too_long = F.length(full_name) > schemas.FULL_NAME_MAX
 
@@ -147,7 +155,7 @@ def classify_responses(responses: DataFrame, follow_key_fallback: bool = False)
     ]
     if count_key is not None:
         fields.append(count_key.alias("count_key"))
-    staged = with_user.select(*passthrough, F.explode(F.array(F.struct(*fields))).alias("r"))
+    staged = with_count.select(*passthrough, F.explode(F.array(F.struct(*fields))).alias("r"))
     ok = F.col("r.outcome") == "ok"
     out = [*passthrough, F.col("r.outcome").alias("outcome")]
     out += [F.when(ok, F.col(f"r.{c}")).alias(c) for c in schemas.PROFILE_FIELDS]
