@@ -204,3 +204,18 @@ def test_username_collisions_laws(spark):
     accounts = _accounts(spark, [(i + 1, n, "active", t) for i, n in enumerate(names)])
     got = sorted((r.normalized, r.id, r.group_size) for r in registry.username_collisions(accounts).collect())
     assert got == [("renée", 1, 3), ("renée", 2, 3), ("renée", 3, 3), ("solo", 4, 2), ("solo", 5, 2)]
+
+
+def test_account_list_files(spark, scratch):
+    from followtrack.sources.account_lists import read_account_list_files
+
+    use_profile_semantics(spark)
+    # Made-up submitted documents for the test, one valid and one broken.
+    (scratch / "lists").mkdir()
+    (scratch / "lists" / "a.json").write_text('{"accounts": [{"username": "alpha"},\n {"username": "beta.b", "status": "paused"}]}')
+    (scratch / "lists" / "b.json").write_text('{"accounts": [{"status": "x"}]}')
+    subs = read_account_list_files(spark, str(scratch / "lists"))
+    entries, docs = registry.flatten_account_lists(subs)
+    assert sorted((r.username, r.status, r.status_given) for r in entries.collect()) == [
+        ("alpha", "active", False), ("beta.b", "paused", True)]
+    assert sorted(r.valid for r in docs.collect()) == [False, True]
