@@ -219,3 +219,17 @@ def test_account_list_files(spark, scratch):
     assert sorted((r.username, r.status, r.status_given) for r in entries.collect()) == [
         ("alpha", "active", False), ("beta.b", "paused", True)]
     assert sorted(r.valid for r in docs.collect()) == [False, True]
+
+
+def test_delete_leaves_no_history_of_removed_accounts(spark, data_dir):
+    root = data_dir / "odd"
+    accounts = spark.read.schema(schemas.ACCOUNTS).parquet(str(root / "accounts.parquet"))
+    snaps = spark.read.schema(schemas.SNAPSHOTS).parquet(str(root / "profile_snapshots.parquet"))
+    reqs = spark.read.schema(schemas.DELETE_REQUESTS).parquet(str(root / "delete_requests.parquet"))
+    reg, hist, report = registry.delete_accounts(accounts, snaps, reqs)
+    removed = {r.account_id for r in report.collect() if r.outcome == "deleted"}
+    assert removed and not removed & {r.account_id for r in hist.select("account_id").collect()}
+    assert not removed & {r.id for r in reg.collect()}
+    before = history.orphan_snapshots(accounts, snaps).count()
+    assert history.orphan_snapshots(reg, hist).count() == before
+    assert snaps.count() - hist.count() == sum(r.snapshots_deleted for r in report.collect())

@@ -115,3 +115,13 @@ def test_outcome_daily_counts_every_distinct_response(spark, data_dir):
     ).fetchall()
     expected = Counter((at.date(), classify(st, body)[0]) for _, st, body, at in rows)
     assert got == dict(expected)
+
+
+def test_every_matched_response_is_stored_or_quarantined(spark, data_dir):
+    use_profile_semantics(spark)
+    acc, resp = _tables(spark, data_dir / "odd")
+    parsed = sweep.parse_distinct(resp)
+    pairs = sweep.matched_pairs(acc, parsed)
+    stored = sweep.history_rows(pairs).count()
+    rejected = sweep.sweep_rejects(acc, parsed, pairs).where("outcome != 'no_response'").count()
+    assert stored + rejected == pairs.count()
