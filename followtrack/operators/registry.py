@@ -8,7 +8,7 @@ left by earlier requests" becomes per-name aggregates and ranks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followtrack import schemas
@@ -145,7 +145,7 @@ def upsert_accounts(
     ids ``next_id + k`` in order of first valid appearance and ``created_at = now``.
     ``next_id`` defaults to one more than the largest registry id.
     """
-    now_col = F.lit(now).cast("timestamp_ntz") if not hasattr(now, "_jc") else now
+    now_col = now if isinstance(now, Column) else F.lit(now).cast("timestamp_ntz")
     if next_id is None:
         base = accounts.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
     else:
