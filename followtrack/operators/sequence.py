@@ -33,6 +33,7 @@ def with_previous(
 
     ``order`` names ascending columns forming a total order within a key; its first
     column is a timestamp, whose NULLs sort after (``nulls_last``) or before all times.
+    Rows without a time cannot be spread by time and stay in one segment.
     ``seq_pos`` numbers the rows of each key from 1 in that order.
     """
     time_col = order[0]
@@ -42,23 +43,29 @@ def with_previous(
     )
     nseg = F.greatest(F.ceil(F.col("_sq_n") / F.lit(segment_rows)), F.lit(1))
     width = F.greatest((F.col("_sq_tmax") - F.col("_sq_tmin") + 1) / nseg, F.lit(1.0))
-    null_seg = nseg if nulls_last else F.lit(-1)
+    # Rows without a time join the last segment (or the first, when NULL sorts first),
+    # where the window's explicit NULL ordering places them after (before) every time.
+    null_seg = nseg - 1 if nulls_last else F.lit(0)
     seg = F.when(t.isNull(), null_seg).otherwise(
         F.least(F.floor((t - F.col("_sq_tmin")) / width), nseg - 1)
     )
+    time_order = F.asc_nulls_last(time_col) if nulls_last else F.asc_nulls_first(time_col)
+    sort = [time_order, *[F.asc(c) for c in order[1:]]]
     segmented = (
         join_null_safe(df, stats, keys)
         .withColumn("_sq_seg", seg.cast("long"))
+        .withColumn("_sq_split", nseg > 1)
         .drop("_sq_n", "_sq_tmin", "_sq_tmax")
     )
 
-    # Last row and size of every (key, segment): one aggregate, combined map-side.
+    # Only keys cut into several segments need carry rows.  For them: the last row and
+    # size of every segment (one aggregate, combined map-side), then one carry row per
+    # segment holding the last row of the segment before it.  A key has about
+    # n / segment_rows segments, so the carry window is small.
     last = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_sq_v_{c}") for c in cols]))
-    summary = segmented.groupBy(*keys, "_sq_seg").agg(
+    summary = segmented.where("_sq_split").groupBy(*keys, "_sq_seg").agg(
         F.count(F.lit(1)).alias("_sq_cnt"), last.alias("_sq_last")
     )
-    # One carry row per (key, segment) holding the last row of the segment before it; a
-    # key has about n / segment_rows segments, so this window is small.
     by_seg = Window.partitionBy(*keys).orderBy("_sq_seg")
     earlier = by_seg.rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select(
@@ -69,20 +76,25 @@ def with_previous(
         F.coalesce(F.lag(F.lit(True)).over(by_seg), F.lit(False)).alias("_sq_flag"),
         *[F.lag(F.col("_sq_last").getField(f"_sq_v_{c}")).over(by_seg).alias(c) for c in cols],
     )
-    rows = segmented.select(
+    rows = segmented.drop("_sq_split").select(
         "*", F.lit(1).alias("_sq_row"), F.lit(None).cast("long").alias("_sq_off"),
         F.lit(True).alias("_sq_flag"),
     )
-    # The carry row sorts first in its segment, so lag() of the segment's first row reads
+    # A carry row sorts first in its segment, so lag() of the segment's first row reads
     # it; everything happens in one window pass over one shuffle.
     both = rows.unionByName(carry, allowMissingColumns=True)
-    within = Window.partitionBy(*keys, "_sq_seg").orderBy(F.col("_sq_row"), *order)
+    within = Window.partitionBy(*keys, "_sq_seg").orderBy(F.col("_sq_row"), *sort)
     so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = F.first("_sq_row").over(so_far) == 0
+    position = (
+        F.coalesce(F.first("_sq_off", ignorenulls=True).over(so_far), F.lit(0))
+        + F.row_number().over(within) - F.when(carried, 1).otherwise(0)
+    )
     out = both.select(
         "*",
         *[F.lag(c).over(within).alias(f"{prefix}{c}") for c in cols],
         F.coalesce(F.lag("_sq_flag").over(within), F.lit(False)).alias("has_prev"),
-        (F.first("_sq_off", ignorenulls=True).over(so_far) + F.row_number().over(within) - 1).alias("seq_pos"),
+        position.alias("seq_pos"),
     ).where(F.col("_sq_row") == 1)
     helper = [c for c in out.columns if c.startswith("_sq_")]
     return out.drop(*helper)
