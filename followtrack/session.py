@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,17 +38,23 @@ def build_session(app: str = "followtrack", master: str | None = None, **conf) -
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``."""
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            spark.sparkContext.setCheckpointDir(path)
-            path = spark.sparkContext.getCheckpointDir()
+    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+
+    A cluster must name one that every executor can reach.  Only a local session
+    without one gets a fresh temporary folder of its own."""
+    sc = spark.sparkContext
+    path = sc.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+        elif sc.master.startswith("local"):
+            sc.setCheckpointDir(tempfile.mkdtemp(prefix="followtrack-"))
+        else:
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        path = sc.getCheckpointDir()
     return path.rstrip("/")
 
 
