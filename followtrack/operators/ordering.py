@@ -2,10 +2,10 @@
 all rows through one task.
 
 A global ``row_number()`` needs a window without ``partitionBy``, which Spark runs in a
-single task.  Instead the rows are range-partitioned and sorted, each task numbers its
-own rows, and a table with one row per partition supplies the offsets.  The sorted rows
-are checkpointed first, so the numbering and the offsets are computed from the very same
-partitions even if a stage is recomputed after an executor is lost.
+single task.  Instead the rows are sorted globally (range-partitioned), each task numbers
+its own rows, and a table with one row per partition supplies the offsets.  The sorted
+rows are checkpointed first, so the numbering and the offsets are computed from the very
+same partitions even if a stage is recomputed after an executor is lost.
 """
 
 from __future__ import annotations
@@ -20,16 +20,13 @@ from followtrack.session import checkpoint_root
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the partition index above bit 33
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def with_position(df: DataFrame, order: list, name: str = "position") -> DataFrame:
     """Add ``name``: 1, 2, ... in ``order`` (a total order, as sort Columns or names)."""
     checkpoint_root(df.sparkSession)
+    # A global sort: adaptive execution may merge neighbouring ranges, which keeps them in
+    # order.  The checkpoint then fixes which rows each partition holds.
     tagged = (
-        df.repartitionByRange(_partitions(df), *order)
-        .sortWithinPartitions(*order)
+        df.orderBy(*order)
         .withColumn("_pos_mid", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )
