@@ -50,3 +50,13 @@ def assert_same_rows(spark_rows, duck_rows, label=""):
             f"{label}: {sum(a.values())} vs {sum(b.values())} rows; "
             f"only in Spark {only_spark}; only in DuckDB {only_duck}"
         )
+
+
+def root_of(data_dir, scale: str):
+    """The folder of one scale's tables; tests of a scale that is not present are skipped."""
+    import pytest
+
+    root = data_dir / scale
+    if not root.exists():
+        pytest.skip(f"no {scale} tables under {data_dir}")
+    return root

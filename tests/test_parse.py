@@ -10,6 +10,7 @@ from followtrack.operators.sweep import parse_distinct
 from followtrack.schemas import ACCOUNTS, RESPONSES, SNAPSHOTS
 from followtrack.session import use_profile_semantics
 from profile_rules import classify
+from compare import root_of
 
 
 def U(x):
@@ -101,7 +102,7 @@ def test_fallback_finds_last_follow_key_in_document_order(spark):
 def test_whole_table_matches_plain_python(spark, data_dir, scale, fallback):
     """Every landed response classified by Spark as the plain-Python statement does."""
     use_profile_semantics(spark)
-    root = data_dir / scale
+    root = root_of(data_dir, scale)
     table = spark.read.schema(RESPONSES).parquet(str(root / "fetch_responses.parquet"))
     got = {r.request_id: r for r in parse_distinct(table, fallback).collect()}
     rows = duckdb.connect().execute(
@@ -119,14 +120,14 @@ def test_whole_table_matches_plain_python(spark, data_dir, scale, fallback):
 
 def test_each_body_is_parsed_once(spark, data_dir):
     use_profile_semantics(spark)
-    table = spark.read.schema(RESPONSES).parquet(str(data_dir / "sf0.01" / "fetch_responses.parquet"))
+    table = spark.read.schema(RESPONSES).parquet(str(root_of(data_dir, "sf0.01") / "fetch_responses.parquet"))
     plan = parse_distinct(table).where("outcome = 'ok'")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("parseJson") == 1
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
 def test_status_filter_and_group_limit_reach_the_plan(spark, data_dir):
-    root = data_dir / "sf0.01"
+    root = root_of(data_dir, "sf0.01")
     accounts = spark.read.schema(ACCOUNTS).parquet(str(root / "accounts.parquet"))
     snaps = spark.read.schema(SNAPSHOTS).parquet(str(root / "profile_snapshots.parquet"))
     plan = history.latest_snapshot(snaps)._jdf.queryExecution().executedPlan().toString()

@@ -8,7 +8,7 @@ from datetime import datetime
 import duckdb
 import pytest
 
-from compare import assert_same_rows
+from compare import assert_same_rows, root_of
 from followtrack import schemas
 from followtrack.operators import history, registry
 from followtrack.session import use_profile_semantics
@@ -113,7 +113,7 @@ def _python_upsert(root):
 def test_upsert_matches_one_by_one_application(spark, data_dir, scale):
     """The batch upsert decides exactly as applying entries one at a time would."""
     use_profile_semantics(spark)
-    root = data_dir / scale
+    root = root_of(data_dir, scale)
     exp_reg, exp_out, exp_sum, now = _python_upsert(root)
     accounts = spark.read.schema(schemas.ACCOUNTS).parquet(str(root / "accounts.parquet"))
     subs = spark.read.schema(schemas.SUBMISSIONS).parquet(str(root / "account_submissions.parquet"))
@@ -128,7 +128,7 @@ def test_upsert_matches_one_by_one_application(spark, data_dir, scale):
 
 def test_upsert_is_idempotent_and_split_invariant(spark, data_dir):
     use_profile_semantics(spark)
-    root = data_dir / "sf0.01"
+    root = root_of(data_dir, "sf0.01")
     accounts = spark.read.schema(schemas.ACCOUNTS).parquet(str(root / "accounts.parquet"))
     subs = spark.read.schema(schemas.SUBMISSIONS).parquet(str(root / "account_submissions.parquet"))
     entries, docs = registry.flatten_account_lists(subs)
@@ -187,7 +187,7 @@ def test_repeated_delete_removes_next_account_of_that_name(spark):
 
 
 def test_listing_order_is_data(spark, data_dir):
-    root = data_dir / "sf0.01"
+    root = root_of(data_dir, "sf0.01")
     accounts = spark.read.schema(schemas.ACCOUNTS).parquet(str(root / "accounts.parquet")).repartition(7)
     rows = registry.account_listing(accounts).collect()
     by_pos = sorted(rows, key=lambda r: r.position)
@@ -222,7 +222,7 @@ def test_account_list_files(spark, scratch):
 
 
 def test_delete_leaves_no_history_of_removed_accounts(spark, data_dir):
-    root = data_dir / "odd"
+    root = root_of(data_dir, "odd")
     accounts = spark.read.schema(schemas.ACCOUNTS).parquet(str(root / "accounts.parquet"))
     snaps = spark.read.schema(schemas.SNAPSHOTS).parquet(str(root / "profile_snapshots.parquet"))
     reqs = spark.read.schema(schemas.DELETE_REQUESTS).parquet(str(root / "delete_requests.parquet"))

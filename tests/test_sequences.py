@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
+from compare import assert_same_rows, root_of
 from followtrack import schemas
 from followtrack.functions.timestamps import iso_timestamp
 from followtrack.operators import history
@@ -23,7 +23,7 @@ def _snapshots(spark, root):
 
 @pytest.mark.parametrize("segment_rows", [1, 3, 50, 10_000])
 def test_segmented_previous_equals_plain_window(spark, data_dir, segment_rows):
-    snaps = _snapshots(spark, data_dir / "odd")
+    snaps = _snapshots(spark, root_of(data_dir, "odd"))
     cols = ["follower_count", "full_name", "id"]
     got = with_previous(snaps, ["account_id"], ["checked_at", "id"], cols, segment_rows=segment_rows)
     w = Window.partitionBy("account_id").orderBy(F.asc_nulls_last("checked_at"), "id")
@@ -38,7 +38,7 @@ def test_segmented_previous_equals_plain_window(spark, data_dir, segment_rows):
 
 
 def test_next_position_value(spark, data_dir):
-    snaps = _snapshots(spark, data_dir / "sf0.01").where("account_id IS NOT NULL")
+    snaps = _snapshots(spark, root_of(data_dir, "sf0.01")).where("account_id IS NOT NULL")
     seq = with_previous(snaps, ["account_id"], ["checked_at", "id"], [], segment_rows=7)
     got = with_next_position_value(seq, ["account_id"], ["id"]).select("id", "next_id")
     w = Window.partitionBy("account_id").orderBy(F.asc_nulls_last("checked_at"), "id")
@@ -46,7 +46,7 @@ def test_next_position_value(spark, data_dir):
 
 
 def test_positions_are_a_total_order_over_many_partitions(spark, data_dir):
-    snaps = _snapshots(spark, data_dir / "sf0.01").repartition(13)
+    snaps = _snapshots(spark, root_of(data_dir, "sf0.01")).repartition(13)
     order = [F.desc_nulls_first("follower_count"), F.asc("id")]
     rows = with_position(snaps, order, "pos").select("pos", "follower_count", "id").collect()
     assert sorted(r.pos for r in rows) == list(range(1, len(rows) + 1))
@@ -55,14 +55,14 @@ def test_positions_are_a_total_order_over_many_partitions(spark, data_dir):
 
 
 def test_rank_within_groups(spark, data_dir):
-    snaps = _snapshots(spark, data_dir / "odd")
+    snaps = _snapshots(spark, root_of(data_dir, "odd"))
     got = rank_within(snaps, ["account_id"], [F.asc("id")], "r").select("id", "r")
     w = Window.partitionBy("account_id").orderBy("id")
     assert_same_rows(got.collect(), snaps.select("id", F.row_number().over(w)).collect(), "rank")
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
-    root = data_dir / "odd"
+    root = root_of(data_dir, "odd")
     snaps = _snapshots(spark, root)
     accounts = spark.read.schema(schemas.ACCOUNTS).parquet(str(root / "accounts.parquet"))
     a = history.history_compaction(snaps).collect()
@@ -74,7 +74,7 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
 
 
 def test_compaction_law(spark, data_dir):
-    snaps = _snapshots(spark, data_dir / "odd")
+    snaps = _snapshots(spark, root_of(data_dir, "odd"))
     kept = history.history_compaction(snaps).agg(F.count("*"), F.sum("n_collapsed")).first()
     assert kept[0] + kept[1] == snaps.count()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from datetime import datetime
 
-from compare import assert_same_rows
+from compare import assert_same_rows, root_of
 from followtrack import schemas
 from followtrack.plans import storage_jobs
 from followtrack.sources.bootstrap import ensure_tables
@@ -28,13 +28,13 @@ def test_existing_empty_registry_gets_no_seeds(spark, scratch):
 
 
 def test_bootstrap_on_given_tables_is_the_registry(spark, data_dir):
-    root = data_dir / "sf0.001"
+    root = root_of(data_dir, "sf0.001")
     got = storage_jobs.bootstrap_registry(spark, str(root))
     assert_same_rows(got.collect(), spark.read.parquet(str(root / "accounts.parquet")).collect(), "bootstrap")
 
 
 def test_json_exports_keep_nulls_and_exact_text(spark, data_dir):
-    root = str(data_dir / "odd")
+    root = str(root_of(data_dir, "odd"))
     rows = storage_jobs.profiles_export(spark, root).collect()
     objs = [json.loads(r.json) for r in sorted(rows, key=lambda r: r.position)]
     assert all(set(o) == {"username", "follower_count", "profile_pic_url", "full_name", "biography", "checked_at"} for o in objs)
@@ -45,12 +45,12 @@ def test_json_exports_keep_nulls_and_exact_text(spark, data_dir):
 
 
 def test_worklist_payload(spark, data_dir):
-    rows = storage_jobs.fetch_worklist(spark, str(data_dir / "sf0.001"), "some_task").collect()
+    rows = storage_jobs.fetch_worklist(spark, str(root_of(data_dir, "sf0.001")), "some_task").collect()
     assert rows and all(json.loads(r.payload) == {"target": "some_task", "query": r.username} for r in rows)
 
 
 def test_jdbc_round_trip(spark, data_dir):
-    root = data_dir / "sf0.001"
+    root = root_of(data_dir, "sf0.001")
     got = storage_jobs.registry_jdbc_sync(spark, str(root))
     assert_same_rows(got.collect(), spark.read.parquet(str(root / "accounts.parquet")).collect(), "registry")
 

@@ -7,7 +7,7 @@ from datetime import timedelta
 
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows
+from compare import assert_same_rows, root_of
 from followtrack import schemas
 from followtrack.operators import sweep
 from followtrack.session import use_profile_semantics
@@ -29,7 +29,7 @@ def _land(spark, root, landing, parts):
 
 def test_incremental_ingest_equals_batch_sweep_across_restart(spark, data_dir, scratch):
     use_profile_semantics(spark)
-    root = data_dir / "sf0.01"
+    root = root_of(data_dir, "sf0.01")
     landing, out, ck = str(scratch / "landing"), str(scratch / "out"), str(scratch / "ck")
     registry = str(root / "accounts.parquet")
     for parts in (range(0, 3), range(3, PARTS)):
@@ -51,7 +51,7 @@ def test_incremental_ingest_equals_batch_sweep_across_restart(spark, data_dir, s
 
 def test_latest_profiles_stream_equals_batch(spark, data_dir, scratch):
     use_profile_semantics(spark)
-    root = data_dir / "odd"
+    root = root_of(data_dir, "odd")
     landing, out, ck = str(scratch / "landing"), str(scratch / "out"), str(scratch / "ck")
     registry = str(root / "accounts.parquet")
     # Later sweeps land first: late rows must not overwrite newer ones.
@@ -70,7 +70,7 @@ def test_latest_profiles_stream_equals_batch(spark, data_dir, scratch):
 
 def test_outcome_windows_stream_equals_batch(spark, data_dir, scratch):
     use_profile_semantics(spark)
-    root = data_dir / "odd"
+    root = root_of(data_dir, "odd")
     landing, out, ck = str(scratch / "landing"), str(scratch / "out"), str(scratch / "ck")
     for parts in (range(0, 3), range(3, PARTS)):
         _land(spark, root, landing, parts)

@@ -8,7 +8,7 @@ from datetime import datetime
 import duckdb
 import pytest
 
-from compare import assert_same_rows
+from compare import assert_same_rows, root_of
 from followtrack import schemas
 from followtrack.operators import sweep
 from followtrack.plans.sweep_jobs import read_history, run_sweep
@@ -47,7 +47,7 @@ def _python_sweep(root):
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_sweep_matches_account_by_account_loop(spark, data_dir, scale):
     use_profile_semantics(spark)
-    root = data_dir / scale
+    root = root_of(data_dir, scale)
     acc, resp = _tables(spark, root)
     parsed = sweep.parse_distinct(resp)
     pairs = sweep.matched_pairs(acc, parsed)
@@ -60,7 +60,7 @@ def test_sweep_matches_account_by_account_loop(spark, data_dir, scale):
 
 def test_sweep_does_not_depend_on_file_or_partition_split(spark, data_dir):
     use_profile_semantics(spark)
-    acc, resp = _tables(spark, data_dir / "odd")
+    acc, resp = _tables(spark, root_of(data_dir, "odd"))
     a = sweep.history_rows(sweep.matched_pairs(acc, sweep.parse_distinct(resp))).collect()
     split = resp.repartition(17, "sweep_id")
     b = sweep.history_rows(sweep.matched_pairs(acc.repartition(3), sweep.parse_distinct(split))).collect()
@@ -69,7 +69,7 @@ def test_sweep_does_not_depend_on_file_or_partition_split(spark, data_dir):
 
 def test_no_active_accounts(spark, data_dir):
     use_profile_semantics(spark)
-    acc, resp = _tables(spark, data_dir / "sf0.01")
+    acc, resp = _tables(spark, root_of(data_dir, "sf0.01"))
     nobody = acc.where("status = 'no such status'")
     rows = sweep.sweep_summary(nobody, sweep.parse_distinct(resp)).collect()
     assert [(r.outcome, r.n) for r in rows] == [("no_active_accounts", 0)]
@@ -77,7 +77,7 @@ def test_no_active_accounts(spark, data_dir):
 
 def test_rerun_replaces_its_own_batch(spark, data_dir, scratch):
     use_profile_semantics(spark)
-    acc, resp = _tables(spark, data_dir / "sf0.001")
+    acc, resp = _tables(spark, root_of(data_dir, "sf0.001"))
     parsed = sweep.parse_distinct(resp)
     first = run_sweep(spark, acc, parsed, str(scratch), "b1", 1000)
     n1 = read_history(spark, first["history"]).count()
@@ -107,7 +107,7 @@ def test_outcome_daily_counts_every_distinct_response(spark, data_dir):
     from followtrack.operators.collector import outcome_daily
 
     use_profile_semantics(spark)
-    root = data_dir / "odd"
+    root = root_of(data_dir, "odd")
     _, resp = _tables(spark, root)
     got = {(r.day, r.outcome): r.n for r in outcome_daily(sweep.parse_distinct(resp)).collect()}
     rows = duckdb.connect().execute(
@@ -119,7 +119,7 @@ def test_outcome_daily_counts_every_distinct_response(spark, data_dir):
 
 def test_every_matched_response_is_stored_or_quarantined(spark, data_dir):
     use_profile_semantics(spark)
-    acc, resp = _tables(spark, data_dir / "odd")
+    acc, resp = _tables(spark, root_of(data_dir, "odd"))
     parsed = sweep.parse_distinct(resp)
     pairs = sweep.matched_pairs(acc, parsed)
     stored = sweep.history_rows(pairs).count()

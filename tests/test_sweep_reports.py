@@ -9,7 +9,7 @@ from collections import Counter, defaultdict
 import duckdb
 import pytest
 
-from compare import assert_same_rows
+from compare import assert_same_rows, root_of
 from followtrack import schemas
 from followtrack.operators import history, registry, sweep
 from followtrack.session import use_profile_semantics
@@ -19,7 +19,7 @@ from profile_rules import classify
 @pytest.fixture(scope="module")
 def odd(spark, data_dir):
     use_profile_semantics(spark)
-    root = data_dir / "odd"
+    root = root_of(data_dir, "odd")
     con = duckdb.connect()
     accounts = con.execute(f"SELECT id, username, status, created_at FROM '{root}/accounts.parquet'").fetchall()
     resp = con.execute(

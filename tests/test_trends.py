@@ -12,6 +12,7 @@ import pytest
 
 from followtrack import schemas
 from followtrack.operators import collector, trends
+from compare import root_of
 
 
 def _tables(spark, root):
@@ -33,7 +34,7 @@ def _points(root):
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_slope_matches_least_squares(spark, data_dir, scale):
-    root = data_dir / scale
+    root = root_of(data_dir, scale)
     _, snaps = _tables(spark, root)
     got = {r.account_id: r for r in trends.follower_growth_slope(snaps).collect()}
     epoch = datetime(1970, 1, 1)
@@ -52,7 +53,7 @@ def test_slope_matches_least_squares(spark, data_dir, scale):
 
 
 def test_anomalies_match_brute_force(spark, data_dir):
-    root = data_dir / "odd"
+    root = root_of(data_dir, "odd")
     _, snaps = _tables(spark, root)
     got = {(r.account_id, r.day): r.z for r in trends.follower_anomalies(snaps).collect()}
     changes = defaultdict(list)
@@ -92,7 +93,7 @@ def test_forecast_is_exact_on_a_straight_line(spark):
 def test_forecast_beats_carrying_the_last_value_forward(spark, data_dir):
     """On the given history, fit on all but each account's last week and score the
     held-out last point: the trend forecast must not be worse than repeating the value."""
-    root = data_dir / "sf0.01"
+    root = root_of(data_dir, "sf0.01")
     acc, snaps = _tables(spark, root)
     last = {a: max(p)[0] for a, p in _points(root).items()}
     cut = min(last.values()) if last else None
@@ -114,7 +115,7 @@ def test_forecast_beats_carrying_the_last_value_forward(spark, data_dir):
 
 
 def test_approx_percentiles_rank_bound(spark, data_dir):
-    acc, snaps = _tables(spark, data_dir / "sf0.1")
+    acc, snaps = _tables(spark, root_of(data_dir, "sf0.1"))
     row = trends.approx_follower_percentiles(acc, snaps).collect()[0]
     exact = trends.follower_count_percentiles(acc, snaps).collect()[0]
     vals = sorted(r.follower_count for r in trends._latest_active(acc, snaps).collect() if r.follower_count is not None)
@@ -129,7 +130,7 @@ def test_approx_percentiles_rank_bound(spark, data_dir):
 
 
 def test_distinct_usernames_within_two_percent(spark, data_dir):
-    root = data_dir / "sf0.1"
+    root = root_of(data_dir, "sf0.1")
     resp = spark.read.schema(schemas.RESPONSES).parquet(str(root / "fetch_responses.parquet"))
     got = {r.day: r for r in collector.approx_distinct_usernames_daily(resp).collect()}
     exact = duckdb.connect().execute(
@@ -143,7 +144,7 @@ def test_distinct_usernames_within_two_percent(spark, data_dir):
 
 
 def test_heavy_hitters_bound(spark, data_dir):
-    root = data_dir / "sf0.1"
+    root = root_of(data_dir, "sf0.1")
     resp = spark.read.schema(schemas.RESPONSES).parquet(str(root / "fetch_responses.parquet"))
     rows = collector.heavy_hitter_usernames(resp).collect()
     pairs = duckdb.connect().execute(
