@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from followtrack import schemas
 from followtrack.functions.timestamps import micros_between
-from followtrack.operators.ordering import first_per_group, join_null_safe, with_position
+from followtrack.operators.ordering import first_per_group, with_position
 from followtrack.operators.sequence import with_next_position_value, with_previous
 
 SNAPSHOT_COLUMNS = [f.name for f in schemas.SNAPSHOTS.fields]
@@ -148,14 +148,12 @@ def _runs(history: DataFrame, fields: list[str]) -> DataFrame:
     """Rows of each account that start a run of equal ``fields`` (history order: time with
     NULL last, then id), with ``hist_pos``, the run number ``run``, ``run_rows`` and the
     next run's first time ``next_checked_at``."""
-    x = with_previous(history, ["account_id"], ["checked_at", "id"], fields)
+    x = with_previous(history, ["account_id"], ["checked_at", "id"], fields, length="_rows")
     starts = x.where(~F.col("has_prev") | _differs(fields)).drop(
         "has_prev", *[f"prev_{c}" for c in fields]
     ).withColumnRenamed("seq_pos", "hist_pos")
     numbered = with_previous(starts, ["account_id"], ["checked_at", "id"], []).drop("has_prev")
-    numbered = with_next_position_value(numbered, ["account_id"], ["hist_pos", "checked_at"])
-    totals = history.groupBy("account_id").agg(F.count(F.lit(1)).alias("_rows"))
-    out = join_null_safe(numbered, totals, ["account_id"])
+    out = with_next_position_value(numbered, ["account_id"], ["hist_pos", "checked_at"])
     end = F.coalesce(F.col("next_hist_pos"), F.col("_rows") + 1)
     return out.withColumn("run", F.col("seq_pos")).withColumn(
         "run_rows", end - F.col("hist_pos")

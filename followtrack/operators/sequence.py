@@ -28,13 +28,15 @@ def with_previous(
     nulls_last: bool = True,
     segment_rows: int = DEFAULT_SEGMENT_ROWS,
     prefix: str = "prev_",
+    length: str | None = None,
 ) -> DataFrame:
     """Add ``<prefix><c>`` for each of ``cols``, ``has_prev`` and ``seq_pos``.
 
     ``order`` names ascending columns forming a total order within a key; its first
     column is a timestamp, whose NULLs sort after (``nulls_last``) or before all times.
     Rows without a time cannot be spread by time and stay in one segment.
-    ``seq_pos`` numbers the rows of each key from 1 in that order.
+    ``seq_pos`` numbers the rows of each key from 1 in that order; with ``length`` the
+    key's row count is added under that name.
     """
     time_col = order[0]
     t = epoch_micros(F.col(time_col))
@@ -55,7 +57,7 @@ def with_previous(
         join_null_safe(df, stats, keys)
         .withColumn("_sq_seg", seg.cast("long"))
         .withColumn("_sq_split", nseg > 1)
-        .drop("_sq_n", "_sq_tmin", "_sq_tmax")
+        .drop("_sq_tmin", "_sq_tmax")
     )
 
     # Only keys cut into several segments need carry rows.  For them: the last row and
@@ -96,6 +98,8 @@ def with_previous(
         F.coalesce(F.lag("_sq_flag").over(within), F.lit(False)).alias("has_prev"),
         position.alias("seq_pos"),
     ).where(F.col("_sq_row") == 1)
+    if length:
+        out = out.withColumn(length, F.col("_sq_n"))
     helper = [c for c in out.columns if c.startswith("_sq_")]
     return out.drop(*helper)
 
