@@ -261,3 +261,24 @@ def onboarding_lag(accounts: DataFrame, snapshots: DataFrame) -> DataFrame:
         "id", "username", "created_at", "first_checked_at",
         (lag_us / F.lit(3_600_000_000.0)).alias("lag_hours"),
     )
+
+
+def profile_change_counts(snapshots: DataFrame) -> DataFrame:
+    """Per non-NULL account_id of the history: observations, how often the display name,
+    biography and picture changed (as in profile_attribute_changes), and the latest known
+    time of a change (NULL when none has a time)."""
+    changes = profile_attribute_changes(snapshots).groupBy("account_id").agg(
+        F.count_if(F.col("field") == "full_name").alias("name_changes"),
+        F.count_if(F.col("field") == "biography").alias("biography_changes"),
+        F.count_if(F.col("field") == "profile_pic_url").alias("picture_changes"),
+        F.max("checked_at").alias("last_change_at"),
+    )
+    observed = snapshots.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("n_snapshots")
+    )
+    return observed.join(changes, "account_id", "left").select(
+        "account_id", "n_snapshots",
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c)
+          for c in ("name_changes", "biography_changes", "picture_changes")],
+        "last_change_at",
+    )

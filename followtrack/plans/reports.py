@@ -272,3 +272,7 @@ def heavy_hitter_usernames(spark: SparkSession, root: str) -> DataFrame:
 def outcome_daily(spark: SparkSession, root: str) -> DataFrame:
     _, parsed = _parsed(spark, root)
     return collector.outcome_daily(parsed)
+
+
+def profile_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    return history.profile_change_counts(Tables(spark, root).snapshots())
