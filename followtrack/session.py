@@ -18,6 +18,8 @@ _DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Checkpointed sort orders are deleted by Spark once no DataFrame refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (seen request_ids, per-name latest profiles, open windows) lives in
     # RocksDB on local disk rather than on the JVM heap; it is checkpointed as usual.
     "spark.sql.streaming.stateStore.providerClass":

@@ -69,3 +69,16 @@ def test_json_landing_quarantines_misfits(spark, scratch):
     rows, quarantine = split_landing(read_responses(spark, str(scratch / "landing.jsonl"), "json"))
     assert sorted(r.request_id for r in rows.collect()) == [1, 2]
     assert sorted(r.reason for r in quarantine.collect()) == ["does_not_fit_schema", "missing_sweep_id"]
+
+
+def test_jdbc_history_round_trip(spark, data_dir):
+    import uuid
+
+    from followtrack.sources.jdbc import jdbc_round_trip
+
+    root = root_of(data_dir, "odd")
+    snaps = spark.read.schema(schemas.SNAPSHOTS).parquet(str(root / "profile_snapshots.parquet"))
+    url = f"jdbc:derby:memory:t{uuid.uuid4().hex};create=true"
+    back = jdbc_round_trip(spark, snaps, url, "profile_snapshots", schemas.SNAPSHOTS, 4)
+    assert back.rdd.getNumPartitions() == 4
+    assert_same_rows(back.collect(), snaps.collect(), "history")
