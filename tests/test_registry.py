@@ -233,3 +233,19 @@ def test_delete_leaves_no_history_of_removed_accounts(spark, data_dir):
     before = history.orphan_snapshots(accounts, snaps).count()
     assert history.orphan_snapshots(reg, hist).count() == before
     assert snaps.count() - hist.count() == sum(r.snapshots_deleted for r in report.collect())
+
+
+def test_readding_a_deleted_account_gets_a_new_id_and_no_history(spark):
+    use_profile_semantics(spark)
+    accounts, snaps = _leaderboard_fixture(spark)
+    reqs = spark.createDataFrame([(1, "a", datetime(2024, 2, 1))], schemas.DELETE_REQUESTS)
+    reg, hist, _ = registry.delete_accounts(accounts, snaps, reqs)
+    reg = spark.createDataFrame(reg.collect(), schemas.ACCOUNTS)
+    hist = spark.createDataFrame(hist.collect(), schemas.SNAPSHOTS)
+    # The caller carries the id counter forward (7: one past every id ever given).
+    entries, docs = registry.flatten_account_lists(_submissions(spark, ['{"accounts": [{"username": "a"}]}']))
+    again, outcomes, _ = registry.upsert_accounts(reg, entries, docs, NOW, next_id=7)
+    assert [(r.id, r.status) for r in again.collect() if r.username == "a"] == [(7, "active")]
+    assert [r.outcome for r in outcomes.collect()] == ["added"]
+    board = history.leaderboard(again, hist).collect()
+    assert "a" not in {r.username for r in board}
