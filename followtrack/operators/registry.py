@@ -245,6 +245,8 @@ def delete_accounts(
         "account_id",
         F.coalesce("snapshots_deleted", F.lit(0)).cast("long").alias("snapshots_deleted"),
     )
-    registry = accounts.join(removed.select(F.col("account_id").alias("id")), "id", "left_anti")
-    history = snapshots.join(removed, "account_id", "left_anti")
+    registry = accounts.join(removed.select(F.col("account_id").alias("id")), "id", "left_anti").select(
+        *accounts.columns
+    )
+    history = snapshots.join(removed, "account_id", "left_anti").select(*snapshots.columns)
     return registry, history, report
