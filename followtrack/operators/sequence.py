@@ -19,6 +19,41 @@ from followtrack.operators.ordering import join_null_safe
 DEFAULT_SEGMENT_ROWS = 500_000
 
 
+def _segmented(df: DataFrame, keys: list[str], time_col: str, nulls_last: bool,
+               segment_rows: int) -> DataFrame:
+    """``df`` with ``_sq_seg`` (time segment within the key), ``_sq_split`` (the key has
+    several segments) and ``_sq_n`` (rows of the key)."""
+    t = epoch_micros(F.col(time_col))
+    stats = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_sq_n"), F.min(t).alias("_sq_tmin"), F.max(t).alias("_sq_tmax")
+    )
+    nseg = F.greatest(F.ceil(F.col("_sq_n") / F.lit(segment_rows)), F.lit(1))
+    width = F.greatest((F.col("_sq_tmax") - F.col("_sq_tmin") + 1) / nseg, F.lit(1.0))
+    # Rows without a time join the last segment (or the first, when NULL sorts first),
+    # where the window's explicit NULL ordering places them after (before) every time.
+    null_seg = nseg - 1 if nulls_last else F.lit(0)
+    seg = F.when(t.isNull(), null_seg).otherwise(
+        F.least(F.floor((t - F.col("_sq_tmin")) / width), nseg - 1)
+    )
+    return (
+        join_null_safe(df, stats, keys)
+        .withColumn("_sq_seg", seg.cast("long"))
+        .withColumn("_sq_split", nseg > 1)
+        .drop("_sq_tmin", "_sq_tmax")
+    )
+
+
+def segment_sizes(df: DataFrame, keys: list[str], time_col: str, *, nulls_last: bool = True,
+                  segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
+    """Rows per (key, segment) as :func:`with_previous` would cut them: a check of how a
+    hot key is spread over window tasks."""
+    return (
+        _segmented(df, keys, time_col, nulls_last, segment_rows)
+        .groupBy(*keys, F.col("_sq_seg").alias("segment"))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+
+
 def with_previous(
     df: DataFrame,
     keys: list[str],
@@ -39,26 +74,9 @@ def with_previous(
     key's row count is added under that name.
     """
     time_col = order[0]
-    t = epoch_micros(F.col(time_col))
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_sq_n"), F.min(t).alias("_sq_tmin"), F.max(t).alias("_sq_tmax")
-    )
-    nseg = F.greatest(F.ceil(F.col("_sq_n") / F.lit(segment_rows)), F.lit(1))
-    width = F.greatest((F.col("_sq_tmax") - F.col("_sq_tmin") + 1) / nseg, F.lit(1.0))
-    # Rows without a time join the last segment (or the first, when NULL sorts first),
-    # where the window's explicit NULL ordering places them after (before) every time.
-    null_seg = nseg - 1 if nulls_last else F.lit(0)
-    seg = F.when(t.isNull(), null_seg).otherwise(
-        F.least(F.floor((t - F.col("_sq_tmin")) / width), nseg - 1)
-    )
     time_order = F.asc_nulls_last(time_col) if nulls_last else F.asc_nulls_first(time_col)
     sort = [time_order, *[F.asc(c) for c in order[1:]]]
-    segmented = (
-        join_null_safe(df, stats, keys)
-        .withColumn("_sq_seg", seg.cast("long"))
-        .withColumn("_sq_split", nseg > 1)
-        .drop("_sq_tmin", "_sq_tmax")
-    )
+    segmented = _segmented(df, keys, time_col, nulls_last, segment_rows)
 
     # Only keys cut into several segments need carry rows.  For them: the last row and
     # size of every segment (one aggregate, combined map-side), then one carry row per

@@ -85,3 +85,28 @@ def test_iso_timestamp_text(spark):
     df = spark.createDataFrame(rows, "t timestamp_ntz")
     assert [r.s for r in df.select(iso_timestamp(F.col("t")).alias("s")).collect()] == [
         "2024-01-01T10:00:00", "2024-01-01T10:00:00.120000", "2024-01-01T10:00:00.123456", None]
+
+
+def test_hot_key_is_spread_over_segments(spark):
+    from followtrack.operators.sequence import segment_sizes
+
+    # Made-up history for the test: one account observed every minute for 20,000
+    # minutes, holding far more than a third of all rows, beside 100 small accounts.
+    start = datetime(2024, 1, 1)
+    hot = spark.range(20_000).select(
+        F.col("id"), F.lit(1).cast("long").alias("account_id"),
+        (F.lit(start) + F.make_dt_interval(mins=F.col("id").cast("int"))).cast("timestamp_ntz").alias("checked_at"),
+    )
+    small = spark.range(20_000, 20_500).select(
+        F.col("id"), (F.col("id") % 100 + 2).alias("account_id"),
+        (F.lit(start) + F.make_dt_interval(hours=(F.col("id") % 50).cast("int"))).cast("timestamp_ntz").alias("checked_at"),
+    )
+    df = hot.unionByName(small)
+    sizes = {(r.account_id, r.segment): r.rows for r in segment_sizes(df, ["account_id"], "checked_at", segment_rows=1000).collect()}
+    hot_sizes = [n for (a, _), n in sizes.items() if a == 1]
+    assert len(hot_sizes) == 20 and max(hot_sizes) <= 1100
+    assert all(n <= 1000 for (a, _), n in sizes.items() if a != 1)
+    got = with_previous(df, ["account_id"], ["checked_at", "id"], ["id"], segment_rows=1000)
+    w = Window.partitionBy("account_id").orderBy("checked_at", "id")
+    assert_same_rows(got.select("id", "prev_id", "seq_pos").collect(),
+                     df.select("id", F.lag("id").over(w), F.row_number().over(w)).collect(), "hot key")
