@@ -13,12 +13,14 @@ from followtrack.sources.tables import Tables
 
 
 def _flatten(spark: SparkSession, root: str):
+    """The tables, the ordered entries and the validity of every submitted document."""
     use_profile_semantics(spark)
     t = Tables(spark, root)
     return t, *registry.flatten_account_lists(t.submissions())
 
 
 def _upsert(spark: SparkSession, root: str, now=None, next_id=None):
+    """Registry, outcomes and summary of applying every submitted list in order."""
     t, entries, documents = _flatten(spark, root)
     # The run happens when the last list has arrived.
     when = now if now is not None else t.submissions().select(F.max("submitted_at")).scalar()
@@ -45,14 +47,17 @@ def account_upsert(spark: SparkSession, root: str, now=None, next_id=None) -> Da
 
 
 def upsert_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """Each submitted entry as added, updated or rejected, as the ordered upsert decides."""
     return _upsert(spark, root)[1]
 
 
 def upsert_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per submission: added and skipped counts and the service's message."""
     return _upsert(spark, root)[2]
 
 
 def _delete(spark: SparkSession, root: str):
+    """Next registry, next history and the report of applying every delete request."""
     t = Tables(spark, root)
     return registry.delete_accounts(t.accounts(), t.snapshots(), t.delete_requests())
 
@@ -69,4 +74,5 @@ def account_delete_cascade(spark: SparkSession, root: str) -> DataFrame:
 
 
 def delete_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per delete request: removed or not, which account, and how much history went with it."""
     return _delete(spark, root)[2]
