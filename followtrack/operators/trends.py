@@ -161,8 +161,9 @@ def follower_growth_slope(snapshots: DataFrame) -> DataFrame:
 def follower_forecast(accounts: DataFrame, snapshots: DataFrame, horizon_days: int = 7) -> DataFrame:
     """Linear-trend forecast ``horizon_days`` after each active account's last point.
 
-    The fitted least-squares line is evaluated at the target time; an account observed at
-    a single time is forecast flat at its last count."""
+    The fitted least-squares line is evaluated at the target time and floored at zero, as
+    a count cannot be negative; an account observed at a single time is forecast flat at
+    its last count."""
     tr = _trend(points(snapshots))
     active = active_accounts(accounts).withColumnRenamed("id", "account_id")
     slope = F.when(F.col("_var") > 0, F.col("_cov") / F.col("_var")).otherwise(F.lit(0.0))
@@ -178,7 +179,7 @@ def follower_forecast(accounts: DataFrame, snapshots: DataFrame, horizon_days: i
         slope.alias("slope_per_day"),
         F.lit(horizon_days).alias("horizon_days"),
         (F.col("_last.checked_at") + F.make_dt_interval(days=F.lit(horizon_days))).alias("forecast_at"),
-        fitted.alias("forecast_count"),
+        F.greatest(fitted, F.lit(0.0)).alias("forecast_count"),
     )
 
 

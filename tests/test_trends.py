@@ -79,15 +79,18 @@ def test_forecast_is_exact_on_a_straight_line(spark):
     """Held-out check: counts growing by exactly 50 a day are forecast exactly (made-up
     history for the test)."""
     t0 = datetime(2024, 3, 1)
-    acc = spark.createDataFrame([(1, "line", "active", t0), (2, "flat", "active", t0)], schemas.ACCOUNTS)
+    acc = spark.createDataFrame([(1, "line", "active", t0), (2, "flat", "active", t0),
+                                 (3, "falling", "active", t0)], schemas.ACCOUNTS)
     rows = [(i, 1, 1000 + 50 * i, "", "", "", t0 + timedelta(days=i)) for i in range(10)]
     rows.append((99, 2, 7, "", "", "", t0))
+    rows += [(200 + i, 3, 100 - 40 * i, "", "", "", t0 + timedelta(days=i)) for i in range(3)]
     snaps = spark.createDataFrame(rows, schemas.SNAPSHOTS)
     got = {r.account_id: r for r in trends.follower_forecast(acc, snaps, horizon_days=7).collect()}
     assert math.isclose(got[1].forecast_count, 1000 + 50 * 16, rel_tol=1e-9)
     assert math.isclose(got[1].slope_per_day, 50.0, rel_tol=1e-9)
     assert got[1].forecast_at == t0 + timedelta(days=16)
     assert got[2].forecast_count == 7.0
+    assert got[3].forecast_count == 0.0
 
 
 def test_forecast_beats_carrying_the_last_value_forward(spark, data_dir):
