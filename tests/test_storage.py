@@ -82,3 +82,12 @@ def test_jdbc_history_round_trip(spark, data_dir):
     back = jdbc_round_trip(spark, snaps, url, "profile_snapshots", schemas.SNAPSHOTS, 4)
     assert back.rdd.getNumPartitions() == 4
     assert_same_rows(back.collect(), snaps.collect(), "history")
+
+
+def test_command_line_runs_a_job(spark, data_dir, scratch):
+    from followtrack.__main__ import _jobs, main
+
+    assert {"leaderboard", "sweep_ingest", "account_upsert"} <= set(_jobs())
+    out = scratch / "board"
+    assert main(["leaderboard", str(root_of(data_dir, "sf0.001")), "--out", str(out)]) == 0
+    assert spark.read.parquet(str(out)).count() > 0
