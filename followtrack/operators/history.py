@@ -282,3 +282,18 @@ def profile_change_counts(snapshots: DataFrame) -> DataFrame:
           for c in ("name_changes", "biography_changes", "picture_changes")],
         "last_change_at",
     )
+
+
+def leaderboard_with_new_rows(accounts: DataFrame, snapshots: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """The leaderboard over the history plus rows a sweep is appending (``new_rows`` with
+    request_id, account_id, the profile fields and checked_at).  Latest row: greatest
+    checked_at with NULL latest; at equal times a new row beats an old one; then the higher
+    id among old rows, or the higher request_id among new rows."""
+    cols = [c for c in SNAPSHOT_COLUMNS if c != "id"]
+    old = snapshots.select(*cols, F.lit(0).alias("_new"), F.col("id").alias("_tie"))
+    new = new_rows.select(*cols, F.lit(1).alias("_new"), F.col("request_id").alias("_tie"))
+    latest = first_per_group(
+        old.unionByName(new), ["account_id"],
+        [F.desc_nulls_first("checked_at"), F.desc("_new"), F.desc("_tie")],
+    )
+    return ranked_latest(accounts, latest.drop("_new", "_tie"))

@@ -110,3 +110,28 @@ def number_bounded(df: DataFrame, order: list, name: str) -> DataFrame:
     """Number the rows of a result whose size is bounded by a parameter (a top-k report);
     a single window task is fine for k rows."""
     return df.withColumn(name, F.row_number().over(Window.orderBy(*order)))
+
+
+def number_scanned(scan: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a scan of written files 1, 2, ... in scan order, without sorting.
+
+    Each task numbers the rows of its file split, and a table with one row per split gives
+    the offsets.  Both uses read the same files, which Spark splits and reads identically,
+    so numbers are unique and contiguous.  Use it on a table written by the same job (no
+    concurrent writers); the numbering follows file layout, not any column.
+    """
+    tagged = scan.withColumn("_ns_mid", F.monotonically_increasing_id())
+    part = F.shiftright("_ns_mid", _LOCAL_BITS)
+    local = F.col("_ns_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    before = Window.orderBy("_ns_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        tagged.groupBy(part.alias("_ns_part"))
+        .agg(F.count(F.lit(1)).alias("_ns_n"))
+        .select("_ns_part", F.coalesce(F.sum("_ns_n").over(before), F.lit(0)).alias("_ns_off"))
+    )
+    return (
+        tagged.withColumn("_ns_part", part)
+        .join(F.broadcast(offsets), "_ns_part")
+        .withColumn(name, F.col("_ns_off") + local + 1)
+        .drop("_ns_mid", "_ns_part", "_ns_off")
+    )

@@ -110,3 +110,21 @@ def test_hot_key_is_spread_over_segments(spark):
     w = Window.partitionBy("account_id").orderBy("checked_at", "id")
     assert_same_rows(got.select("id", "prev_id", "seq_pos").collect(),
                      df.select("id", F.lag("id").over(w), F.row_number().over(w)).collect(), "hot key")
+
+
+def test_scan_numbers_are_unique_and_contiguous(spark, data_dir, scratch):
+    from followtrack.operators.ordering import number_scanned
+
+    snaps = _snapshots(spark, root_of(data_dir, "sf0.1"))
+    path = str(scratch / "t")
+    snaps.repartition(23).write.parquet(path)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        scan = spark.read.parquet(path).where("follower_count IS NOT NULL")
+        assert scan.rdd.getNumPartitions() > 20
+        rows = number_scanned(scan, "n").select("n", "id").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert sorted(r.n for r in rows) == list(range(1, len(rows) + 1))
+    assert len({r.id for r in rows}) == len(rows) == snaps.where("follower_count IS NOT NULL").count()

@@ -130,15 +130,9 @@ def test_username_collisions_over_the_registry(odd):
 
 
 def test_leaderboard_after_sweep_uses_the_new_rows(spark, odd):
-    from followtrack.operators.ordering import with_position
-
     pairs = sweep.matched_pairs(odd["accounts"], odd["parsed"])
     new = sweep.history_rows(pairs)
-    base = odd["snapshots"].agg({"id": "max"}).first()[0] + 1
-    numbered = with_position(new, ["request_id", "account_id"], "_n")
-    appended = numbered.selectExpr(f"{base} + _n - 1 AS id", "account_id", "follower_count", "profile_pic_url",
-                                   "full_name", "biography", "checked_at")
-    board = history.leaderboard(odd["accounts"], odd["snapshots"].unionByName(appended)).collect()
+    board = history.leaderboard_with_new_rows(odd["accounts"], odd["snapshots"], new).collect()
     # Plain statement: latest row per active account over old and new rows, new rows
     # beating old ones at equal times and request_id ordering new rows among themselves.
     rows = defaultdict(list)
@@ -146,12 +140,16 @@ def test_leaderboard_after_sweep_uses_the_new_rows(spark, odd):
         rows[r.account_id].append(((r.checked_at is None, r.checked_at, 0, r.id), r))
     for r in new.collect():
         rows[r.account_id].append(((False, r.checked_at, 1, r.request_id), r))
+
     def key(item):
         (is_null, at, src, tie), _ = item
         return (is_null, at.timestamp() if at else 0, src, tie)
+
     expected = []
     for acc_id, name in odd["active"]:
         if acc_id in rows:
             _, best = max(rows[acc_id], key=key)
-            expected.append((acc_id, name, best.follower_count))
-    assert_same_rows([(r.account_id, r.username, r.follower_count) for r in board], expected, "after sweep")
+            expected.append((acc_id, name, best.follower_count, best.checked_at))
+    got = [(r.account_id, r.username, r.follower_count, r.checked_at) for r in board]
+    assert_same_rows(got, expected, "after sweep")
+    assert sorted(r.position for r in board) == list(range(1, len(board) + 1))
