@@ -22,9 +22,15 @@ from followtrack.sources.tables import read_table
 
 
 def _next_id(spark: SparkSession, ledger: str, batch_seq: int, first_id: int):
-    """First history id of batch ``batch_seq``: one past the last id of earlier batches."""
+    """First history id of batch ``batch_seq``: one past the last id of earlier batches.
+
+    Batch numbers run consecutively, so the entry of the batch before is read directly;
+    the whole ledger is scanned only when that entry is absent."""
     if not path_exists(spark, ledger):
         return first_id
+    before = f"{ledger}/batch={batch_seq - 1:08d}"
+    if batch_seq > 0 and path_exists(spark, f"{before}/_SUCCESS"):
+        return int(spark.read.parquet(before).first()["last_id"]) + 1
     last = (
         spark.read.parquet(ledger).where(F.col("batch_seq") < batch_seq)
         .agg(F.max("last_id")).first()[0]

@@ -84,3 +84,16 @@ def test_outcome_windows_stream_equals_batch(spark, data_dir, scratch):
     assert_same_rows([(r.window_start, r.outcome, r.n) for r in got],
                      [(w, o, n) for (w, o), n in counts.items()], "windows")
     assert all(r.window_end - r.window_start == timedelta(hours=1) for r in got)
+
+
+def test_next_history_id_reads_the_entry_before(spark, scratch):
+    from followtrack.streaming.ingest import _next_id
+
+    ledger = str(scratch / "ledger")
+    assert _next_id(spark, ledger, 0, 100) == 100
+    for seq, last in [(0, 104), (1, 104), (2, 130)]:
+        spark.createDataFrame([(seq, last)], "batch_seq long, last_id long").write.parquet(
+            f"{ledger}/batch={seq:08d}")
+    assert _next_id(spark, ledger, 3, 100) == 131  # entry of batch 2
+    assert _next_id(spark, ledger, 2, 100) == 105  # replay of batch 2 reads batch 1
+    assert _next_id(spark, ledger, 5, 100) == 131  # no entry for batch 4: whole ledger
