@@ -21,13 +21,24 @@ from followtrack.sources.landing import read_response_stream
 from followtrack.sources.tables import read_table
 
 CURRENT_COLUMNS = ["account_id", "username", "request_id", *schemas.PROFILE_FIELDS, "fetched_at"]
+_CURRENT_SCHEMA = (
+    "account_id bigint, username string, request_id bigint, follower_count bigint, "
+    "profile_pic_url string, full_name string, biography string, fetched_at timestamp_ntz"
+)
 
 
-def _version_below(spark: SparkSession, current: str, below: int):
+def _previous_version(spark: SparkSession, current: str, batch_seq: int):
+    """Path of the newest table version written before batch ``batch_seq``, or None.
+
+    Batch numbers run consecutively, so the version of the batch before is read directly;
+    the versions are listed only when that one is absent."""
     if not path_exists(spark, current):
         return None
-    v = spark.read.parquet(current).where(F.col("version") < below).agg(F.max("version")).first()[0]
-    return v
+    before = f"{current}/version={batch_seq - 1}"
+    if batch_seq > 0 and path_exists(spark, f"{before}/_SUCCESS"):
+        return before
+    v = spark.read.parquet(current).where(F.col("version") < batch_seq).agg(F.max("version")).first()[0]
+    return None if v is None else f"{current}/version={v}"
 
 
 def current_profiles(spark: SparkSession, out: str) -> DataFrame:
@@ -63,10 +74,10 @@ def start_latest_profiles(
             F.col("id").alias("account_id"), "username", "best.request_id",
             *[F.col(f"best.{c}").alias(c) for c in schemas.PROFILE_FIELDS], "best.fetched_at",
         )
-        prev = _version_below(spark, current, batch_seq)
+        prev = _previous_version(spark, current, batch_seq)
         table = updates
         if prev is not None:
-            old = spark.read.parquet(current).where(F.col("version") == prev).select(*CURRENT_COLUMNS)
+            old = spark.read.schema(_CURRENT_SCHEMA).parquet(prev)
             table = old.join(updates.select("account_id"), "account_id", "left_anti").unionByName(updates)
         table.write.mode("overwrite").parquet(f"{current}/version={batch_seq}")
 
