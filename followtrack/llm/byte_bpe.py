@@ -21,13 +21,13 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followtrack.llm.columns import slices, with_batch_columns
+from followtrack.llm.columns import with_batch_columns
 
 SPLIT_PATTERN = (
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
 RANK_FILE = "byte_bpe_50k.tiktoken"
-KNOWN_PIECES = 400_000  # pieces a worker remembers before it starts afresh
+KNOWN_PIECES = 250_000  # pieces a worker remembers before it starts afresh
 LONG_PIECE = 512  # bytes; longer pieces are merged from a heap instead of a matrix
 SEGMENT_CHARS = 1_000_000
 _NONE = np.int64(1) << 40
@@ -42,6 +42,12 @@ class Vocabulary:
         ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, lines.splitlines())}
         self.split = regex.compile(pattern).findall
         self.tokens = {r: t for t, r in ranks.items()}
+        self.known: dict[str, bytes] = {}
+        self.keys = np.empty(0, dtype=np.int64)
+
+    def _index_pairs(self) -> None:
+        """Fill the pair table; workers that only decode never need it."""
+        ranks = {t: r for r, t in self.tokens.items()}
         self.width = np.int64(max(self.tokens) + 1)
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], dtype=np.int64)
         pairs = [
@@ -61,7 +67,6 @@ class Vocabulary:
             placed = self.keys[slot] == keys
             self.ranks[slot[placed]] = values[placed]
             keys, values, slot = keys[~placed], values[~placed], (slot[~placed] + 1) % len(self.keys)
-        self.known: dict[str, bytes] = {}
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
@@ -140,6 +145,8 @@ class Vocabulary:
 
     def learn(self, pieces: set[str]) -> None:
         """Encode pieces not met before, bucketed by length."""
+        if not len(self.keys):
+            self._index_pairs()
         buckets: dict[int, list[tuple[str, bytes]]] = {}
         for piece in pieces:
             raw = piece.encode("utf-8", "surrogatepass")
@@ -206,8 +213,7 @@ def encode(df: DataFrame, ranks: bytes, text: str = "text", keep_text: bool = Tr
     shared = df.sparkSession.sparkContext.broadcast(ranks)
 
     def compute(texts: pa.Array) -> dict[str, pa.Array]:
-        vocabulary = _vocabulary(shared.value)
-        ids = [packed for part in slices(texts) for packed in vocabulary.encode(part.to_pylist())]
+        ids = _vocabulary(shared.value).encode(texts.to_pylist())
         return {"token_ids": pa.array(ids, pa.binary())}
 
     return with_batch_columns(df, text, compute, "token_ids binary", keep_text)
@@ -219,7 +225,7 @@ def decode(df: DataFrame, ranks: bytes, ids: str = "token_ids") -> DataFrame:
 
     def compute(packed: pa.Array) -> dict[str, pa.Array]:
         vocabulary = _vocabulary(shared.value)
-        return {"decoded": pa.array([vocabulary.decode(x or b"") for x in packed.to_pylist()], pa.binary())}
+        return {"decoded": pa.array([vocabulary.decode(x) for x in packed.to_pylist()], pa.binary())}
 
     return with_batch_columns(df, ids, compute, "decoded binary")
 

@@ -25,7 +25,8 @@ def with_batch_columns(
 ) -> DataFrame:
     """Append the columns that ``compute`` derives from ``column`` on Arrow batches.
 
-    ``fields`` is their DDL.  Columns of ``df`` with the same names are replaced.  With
+    ``compute`` gets about 4 MB of texts at a time, with NULL as the empty text.  ``fields``
+    is the new columns' DDL.  Columns of ``df`` with the same names are replaced.  With
     ``keep_input=False`` the input column is not sent back from the Python workers.
     """
     added = StructType.fromDDL(fields)
@@ -35,22 +36,23 @@ def with_batch_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = compute(batch.column(batch.num_columns - 1))
-            arrays = [*batch.columns[:-1], *(found[n] for n in added.names)]
-            yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
+            for part in slices(batch):
+                texts = part.column(part.num_columns - 1)
+                found = compute(pc.fill_null(texts, "" if pa.types.is_string(texts.type) else b""))
+                arrays = [*part.columns[:-1], *(found[n] for n in added.names)]
+                yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
     return source.mapInArrow(run, schema)
 
 
-def slices(texts: pa.Array, max_bytes: int = 4_000_000) -> Iterator[pa.Array]:
-    """Consecutive slices of ``texts`` of about ``max_bytes`` each (one text at least), with
-    NULL as the empty text, so that temporary arrays stay small whatever the batch holds."""
-    texts = pc.fill_null(texts, "")
+def slices(batch: pa.RecordBatch, max_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+    """Consecutive slices of ``batch`` whose last column holds about ``max_bytes`` each (one
+    row at least), so that temporary objects stay small whatever the batch holds."""
     start = size = 0
-    for i, n in enumerate(pc.binary_length(texts).to_pylist()):
+    for i, n in enumerate(pc.fill_null(pc.binary_length(batch.column(batch.num_columns - 1)), 0).to_pylist()):
         if i > start and size + n > max_bytes:
-            yield texts.slice(start, i - start)
+            yield batch.slice(start, i - start)
             start, size = i, 0
         size += n
-    if len(texts) > start:
-        yield texts.slice(start)
+    if batch.num_rows > start:
+        yield batch.slice(start)
