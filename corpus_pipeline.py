@@ -1,2 +1,64 @@
-"""The corpus pipeline: from raw documents to token ids, one stored stage after another."""
-STAGES = []
+"""The corpus pipeline: from raw documents to token ids, one stored stage after another.
+
+Each stage reads what its predecessor kept and returns the columns of ``documents``; the last
+adds the packed token ids.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from followtrack.llm import byte_bpe, decontamination, near_duplicates, quality, toxicity
+from followtrack.session import run_folder
+
+
+def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents whose text and site speak for them."""
+    model = quality.fit_text_model(docs, spark.read.parquet(f"{root}/labels.parquet"))
+    scored = quality.score(docs, model, "source", "lang")
+    return scored.where(F.col("quality") >= quality.KEPT_FROM).select(*docs.columns)
+
+
+def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that the toxicity network does not reject."""
+    model = toxicity.fit_sample(docs, spark.read.parquet(f"{root}/labels.parquet").where(~toxicity.held_out()))
+    return toxicity.score(docs, model).where("score < 0.5").select(*docs.columns)
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """One document of each group of near-duplicates."""
+    copies = near_duplicates.near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+
+def no_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    found = decontamination.leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet")).select("doc_id").distinct()
+    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+
+
+def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """The documents with their packed token ids and the number of them."""
+    encoded = byte_bpe.encode(docs, byte_bpe.rank_lines())
+    return encoded.withColumn("n_tokens", (F.octet_length("token_ids") / 4).cast("long"))
+
+
+STAGES = [
+    ("quality", good_quality),
+    ("toxicity", not_toxic),
+    ("near duplicates", one_of_each_group),
+    ("benchmark items", no_benchmark_items),
+    ("token ids", token_ids),
+]
+
+
+def run(spark: SparkSession, root: str) -> DataFrame:
+    """Apply all stages to the documents under ``root``; each result is stored and read again."""
+    docs = spark.read.parquet(f"{root}/documents.parquet")
+    folder = run_folder(spark, "corpus")
+    for i, (_, stage) in enumerate(STAGES):
+        path = f"{folder}/{i}"
+        stage(spark, docs, root).write.parquet(path)
+        docs = spark.read.parquet(path)
+    return docs

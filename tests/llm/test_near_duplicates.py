@@ -54,7 +54,7 @@ def check(rows, texts) -> None:
 
 def test_made_up_copies_with_edits(spark):
     random.seed(3)
-    word = lambda: "".join(random.choices("abcdefgh", k=5))
+    word = lambda: "".join(random.choices("abcdefgh", k=5))
     texts: dict[int, str | None] = {1: None, 2: "", 3: " \n", 4: "One", 5: "one", 6: "one two", 7: "Été", 8: "été"}
     for size in (30, 90, 300):
         base = [word() for _ in range(size)]
