@@ -15,22 +15,27 @@ from followtrack.llm.license_texts import NOTICES, TEXTS
 LEAST_DICE = 80  # per cent
 
 
-def bigrams(text: Column) -> Column:
-    """Distinct word pairs of the normalised text, as hashes; fewer than two words: none."""
-    words = F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+def words(text: Column) -> Column:
+    """Lower-case words of the normalised text."""
+    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
+
+
+def bigrams(read: Column) -> Column:
+    """Distinct pairs of neighbouring words, as hashes; fewer than two words: none."""
     return F.array_distinct(F.zip_with(
-        F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))), F.slice(words, 2, F.size(words)),
+        F.slice(read, 1, F.greatest(F.size(read) - 1, F.lit(0))), F.slice(read, 2, F.size(read)),
         lambda a, b: F.xxhash64(a, b)))
 
 
 def templates(spark: SparkSession, least: int = LEAST_DICE) -> DataFrame:
-    """(license, template, pairs, n, size): each template with every size a passage may have."""
+    """(license, template, pairs, n, size): each template with every size a
+    passage may have.  Sizes count all neighbouring pairs, repeated ones too."""
     rows = [(name, text) for source in (NOTICES, TEXTS) for name, texts in source.items() for text in texts]
-    sized = spark.createDataFrame(rows, "license string, template string").withColumn("pairs", bigrams(F.col("template")))
-    n = F.size("pairs")
+    sized = spark.createDataFrame(rows, "license string, template string").withColumn("read", words(F.col("template")))
+    n = F.size("read") - 1
     low, high = F.ceil(n * least / (200 - least)), F.floor(n * (200 - least) / least)
     return sized.select(
-        "license", "template", "pairs", n.alias("n"), F.explode(F.sequence(low.cast("int"), high.cast("int"))).alias("size"))
+        "license", "template", bigrams(F.col("read")).alias("pairs"), n.alias("n"), F.explode(F.sequence(low.cast("int"), high.cast("int"))).alias("size"))
 
 
 def licenses(df: DataFrame, known: DataFrame, least: int = LEAST_DICE, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -40,12 +45,16 @@ def licenses(df: DataFrame, known: DataFrame, least: int = LEAST_DICE, id: str =
     document, and rows without id keep a NULL id together.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    passages = F.array_union(
-        F.split(whole, r"(?<=[.!?:;])\s+|\n"), F.array_union(F.split(whole, r"\n\s*\n"), F.array(whole)))
+    paragraphs = F.split(whole, r"\n\s*\n")
+    passages = F.concat(
+        F.split(whole, r"(?<=[.!?:;])\s+|\n"), F.array(whole), F.when(F.size(paragraphs) > 1, paragraphs).otherwise(F.array()))
+    limits = known.agg(F.min("size").alias("low"), F.max("size").alias("high")).first()
     return (
         df.select(F.col(id).alias("id"), F.explode(passages).alias("passage"))
-        .withColumn("own", bigrams(F.col("passage")))
-        .withColumn("size", F.size("own"))
+        .withColumn("read", words(F.col("passage")))
+        .withColumn("size", F.size("read") - 1)
+        .where(F.col("size").between(limits.low, limits.high))
+        .withColumn("own", bigrams(F.col("read")))
         .join(F.broadcast(known), "size")
         .withColumn("common", F.size(F.array_intersect("own", "pairs")))
         .where(200 * F.col("common") >= least * (F.col("size") + F.col("n")))

@@ -18,7 +18,7 @@ from followtrack.operators.ordering import with_position
 CELLS = 24  # of the fingerprint itself
 RETRIES = (30, 60, 120)  # cells of each group's sketch in later attempts
 GROUP = 8  # digests of one text that a group holds on average
-ROUNDS = 12
+ROUNDS = 7
 _CHECK_BITS = 24
 _END = r"(?<=[.!?])\s+|\s*\n\s*"
 
@@ -37,15 +37,14 @@ def _checked(x: Column) -> Column:
 
 def _cell(key: Column, third: int, cells: int) -> Column:
     """Index of the cell of ``key`` in the first, second or last third of a sketch."""
-    return F.pmod(F.shiftright(key, _CHECK_BITS + 13 * third), F.lit(cells // 3)) + third * (cells // 3)
+    return (F.pmod(F.shiftright(key, _CHECK_BITS + 13 * third), F.lit(cells // 3)) + third * (cells // 3)).cast("int")
 
 
 def _fold(keys: Column, start: Column, cells: int) -> Column:
     """``start`` with every key folded into, or taken out of, its three cells."""
-    return F.aggregate(keys, start, lambda sketch, key: F.transform(
-        sketch, lambda value, i: F.when(
-            (i == _cell(key, 0, cells)) | (i == _cell(key, 1, cells)) | (i == _cell(key, 2, cells)),
-            value.bitwiseXOR(key)).otherwise(value)))
+    placed = F.transform(keys, lambda key: F.struct(key.alias("key"), *[_cell(key, i, cells).alias(f"c{i}") for i in range(3)]))
+    return F.aggregate(placed, start, lambda sketch, p: F.transform(
+        sketch, lambda value, i: F.when((i == p["c0"]) | (i == p["c1"]) | (i == p["c2"]), value.bitwiseXOR(p["key"])).otherwise(value)))
 
 
 def sketch(keys: Column, cells: int = CELLS) -> Column:
@@ -67,16 +66,16 @@ def peeled(difference: Column, cells: int) -> Column:
 
 def _by_groups(a: Column, b: Column) -> Column:
     """Size of the difference, recovered group by group with growing sketches."""
-    groups = F.greatest(F.size(a), F.size(b)) / GROUP
+    groups = F.greatest(F.lit(1), F.ceil(F.greatest(F.size(a), F.size(b)) / GROUP))
 
     def one(total: Column, group: Column) -> Column:
-        own = lambda keys: F.filter(keys, lambda k: F.pmod(F.shiftright(k, 40), F.ceil(groups) + 1) == group)
+        own = lambda keys: F.filter(keys, lambda k: F.pmod(F.shiftright(k, 40), groups) + 1 == group)
         attempts = [peeled(_fold(own(b), sketch(own(a), n), n), n) for n in RETRIES]
         # Two digests that share all cells even in the largest sketch are compared directly.
         last = F.size(F.array_except(own(a), own(b))) + F.size(F.array_except(own(b), own(a)))
         return total + F.coalesce(*attempts, last)
 
-    return F.aggregate(F.sequence(F.lit(0), F.ceil(groups)), F.lit(0), one)
+    return F.aggregate(F.sequence(F.lit(1).cast("long"), groups), F.lit(0), one)
 
 
 def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column:
