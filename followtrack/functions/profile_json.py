@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followtrack import schemas
+from followtrack.functions.json_value import with_json
 
 USER_PATH = "$.results[0].content.data.user"
 
@@ -60,7 +61,8 @@ def _count_reading(c: Column, kind: Column):
         F.when(is_int, as_int)
         # Decimal to scale 0 rounds half away from zero; an overflow gives NULL.
         .when(is_dec, F.try_variant_get(c, "$", "decimal(38,0)").try_cast("bigint"))
-        .when(is_dbl, F.round(as_dbl).try_cast("bigint"))
+        # A cast would clip numbers from 2^63 on to the largest bigint.
+        .when(is_dbl & (F.abs(as_dbl) < 2.0**63), F.round(as_dbl).try_cast("bigint"))
         .when(
             is_str & text.rlike(_SIGNED_INT_TEXT),
             F.regexp_replace(text, r"^\s+|\s+$", "").try_cast("bigint"),
@@ -95,9 +97,7 @@ def classify_responses(responses: DataFrame, follow_key_fallback: bool = False)
     """
     passthrough = ["request_id", "sweep_id", "username", "http_status", "fetched_at"]
     carried = passthrough + (["body"] if follow_key_fallback else [])
-    # explode(array(...)) is a barrier: Catalyst cannot copy the parse into later
-    # projections or filters, so each body is parsed exactly once.
-    parsed = responses.select(*carried, F.explode(F.array(F.try_parse_json("body"))).alias("doc"))
+    parsed = with_json(responses, "body", "doc", *carried)
     doc = F.col("doc")
     u = F.try_variant_get(doc, USER_PATH, _USER_STRUCT)
     with_user = parsed.select(*carried, "doc", F.explode(F.array(u)).alias("u"))

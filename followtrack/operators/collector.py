@@ -78,14 +78,11 @@ def approx_distinct_usernames_daily(responses: DataFrame, rsd: float | None = No
     With ``rsd`` a HyperLogLog++ estimate with that relative standard deviation is used.
     """
     d = distinct_responses(responses, "username", "fetched_at").withColumn("day", F.to_date("fetched_at"))
-    per_day = d.groupBy("day").agg(F.count(F.lit(1)).alias("n_responses"))
     if rsd is not None:
-        names = d.groupBy("day").agg(F.approx_count_distinct("username", rsd).alias("n_usernames"))
-    else:
-        names = d.select("day", "username").distinct().groupBy("day").agg(
-            F.count(F.lit(1)).alias("n_usernames")
-        )
-    return per_day.join(names, "day").select("day", "n_responses", "n_usernames")
+        return d.groupBy("day").agg(
+            F.count(F.lit(1)).alias("n_responses"), F.approx_count_distinct("username", rsd).alias("n_usernames"))
+    return d.groupBy("day", "username").agg(F.count(F.lit(1)).alias("n")).groupBy("day").agg(
+        F.sum("n").alias("n_responses"), F.count("username").alias("n_usernames"))
 
 
 def heavy_hitter_usernames(responses: DataFrame, k: int = 20) -> DataFrame:

@@ -250,9 +250,15 @@ def onboarding_lag(accounts: DataFrame, snapshots: DataFrame) -> DataFrame:
     obs = snapshots.select(F.col("account_id").alias("id"), "checked_at").where(
         F.col("id").isNotNull() & F.col("checked_at").isNotNull()
     )
+    # Single observations matter only on the day of registration; later days are reduced to
+    # their first one before the join, so a long history is never gathered in one task.
+    registered = acc.select("id", F.col("created_at").alias("_reg"), F.to_date("created_at").alias("_day"))
+    timed = obs.withColumn("_day", F.to_date("checked_at"))
+    same_day = timed.join(registered, ["id", "_day"]).where(F.col("checked_at") >= F.col("_reg"))
+    daily = timed.groupBy("id", F.col("_day").alias("_seen")).agg(F.min("checked_at").alias("checked_at"))
     first = (
-        obs.join(acc.select("id", F.col("created_at").alias("_reg")), "id")
-        .where(F.col("checked_at") >= F.col("_reg"))
+        daily.join(registered, "id").where(F.col("_seen") > F.col("_day")).select("id", "checked_at")
+        .union(same_day.select("id", "checked_at"))
         .groupBy("id")
         .agg(F.min("checked_at").alias("first_checked_at"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from followtrack import schemas
+from followtrack.functions.json_value import with_json
 from followtrack.functions.text import is_blank, normalized_handle
 from followtrack.operators.ordering import rank_within, with_position
 
@@ -84,9 +85,9 @@ def flatten_account_lists(submissions: DataFrame) -> tuple[DataFrame, DataFrame]
     'accounts', or any element is not an object with a string username and a status that
     is absent, null or a string.
     """
-    doc = F.try_parse_json("payload")
+    doc = F.col("doc")
     items = F.try_variant_get(doc, "$.accounts", "array<variant>")
-    parsed = submissions.select(
+    parsed = with_json(submissions, "payload", "doc", "submission_id", "submitted_at").select(
         "submission_id", "submitted_at",
         F.explode(F.array(F.struct(doc.alias("doc"), items.alias("items")))).alias("p"),
     )
@@ -235,10 +236,9 @@ def delete_accounts(
     )
     matched = reqs.join(candidates, ["username", "_i"], "left")
     removed = matched.where(F.col("account_id").isNotNull()).select("account_id")
-    history_counts = (
-        snapshots.join(removed, "account_id", "left_semi")
-        .groupBy("account_id").agg(F.count(F.lit(1)).alias("snapshots_deleted"))
-    )
+    # Counted per account before the join, so a long history is never gathered in one task.
+    history_counts = snapshots.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        F.count(F.lit(1)).alias("snapshots_deleted"))
     report = matched.join(history_counts, "account_id", "left").select(
         "request_id", "username",
         F.when(F.col("account_id").isNotNull(), F.lit("deleted")).otherwise(F.lit("not_found")).alias("outcome"),

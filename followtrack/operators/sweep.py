@@ -9,13 +9,14 @@ raw bodies.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from followtrack import schemas
 from followtrack.functions.profile_json import classify_responses
 from followtrack.functions.text import loose_handle
 from followtrack.operators.history import active_accounts
+from followtrack.session import checkpoint_root
 
 HISTORY_ROW = ["request_id", "account_id", *schemas.PROFILE_FIELDS, "checked_at"]
 
@@ -23,16 +24,7 @@ HISTORY_ROW = ["request_id", "account_id", *schemas.PROFILE_FIELDS, "checked_at"
 def parse_distinct(responses: DataFrame, follow_key_fallback: bool = False) -> DataFrame:
     """Classify responses and keep one row per request_id (repeated deliveries are copies).
 
-    Parsing is the CPU-heavy step.  When a batch input arrives in fewer partitions than
-    there are cores (a few large files), it is hash-partitioned by request_id first: the
-    parse then runs on every core and the de-duplication reuses that partitioning.  A
-    large input keeps its scan partitions, is parsed in place, and only the small parsed
-    columns are shuffled for the de-duplication.
-    """
-    if not responses.isStreaming:
-        cores = responses.sparkSession.sparkContext.defaultParallelism
-        if responses.rdd.getNumPartitions() < cores:
-            responses = responses.repartition(cores, "request_id")
+    Bodies are parsed where they are read; only the small parsed columns are shuffled."""
     return classify_responses(responses, follow_key_fallback).dropDuplicates(["request_id"])
 
 
@@ -52,22 +44,25 @@ def history_rows(pairs: DataFrame) -> DataFrame:
     )
 
 
-def unanswered_accounts(accounts: DataFrame, parsed: DataFrame) -> DataFrame:
-    """Active accounts without any landed response for their exact username."""
-    asked = parsed.select("username").distinct()
+def unanswered_accounts(accounts: DataFrame, responses: DataFrame) -> DataFrame:
+    """Active accounts without any landed response for their exact username.  Raw responses
+    do as well as parsed ones; reading only their names spares a second parse."""
+    asked = responses.select("username").distinct()
     return active_accounts(accounts).join(asked, "username", "left_anti").select(
         F.col("id").alias("account_id"), "username"
     )
 
 
-def sweep_rejects(accounts: DataFrame, parsed: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def sweep_rejects(
+    accounts: DataFrame, parsed: DataFrame, pairs: DataFrame | None = None, landed: DataFrame | None = None
+) -> DataFrame:
     """The quarantine: non-ok (account, response) pairs plus 'no_response' per unanswered
     active account."""
     pairs = matched_pairs(accounts, parsed) if pairs is None else pairs
     failed = pairs.where(F.col("outcome") != "ok").select(
         "account_id", "username", "request_id", "http_status", "outcome"
     )
-    silent = unanswered_accounts(accounts, parsed).select(
+    silent = unanswered_accounts(accounts, parsed if landed is None else landed).select(
         "account_id", "username",
         F.lit(None).cast("long").alias("request_id"),
         F.lit(None).cast("int").alias("http_status"),
@@ -76,12 +71,14 @@ def sweep_rejects(accounts: DataFrame, parsed: DataFrame, pairs: DataFrame | Non
     return failed.unionByName(silent)
 
 
-def sweep_summary(accounts: DataFrame, parsed: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+def sweep_summary(
+    accounts: DataFrame, parsed: DataFrame, pairs: DataFrame | None = None, landed: DataFrame | None = None
+) -> DataFrame:
     """Items per outcome: matched pairs plus one 'no_response' per unanswered active
     account; ('no_active_accounts', 0) when the registry tracks nobody."""
     pairs = matched_pairs(accounts, parsed) if pairs is None else pairs
     counts = pairs.groupBy("outcome").agg(F.count(F.lit(1)).alias("n"))
-    silent = unanswered_accounts(accounts, parsed).agg(F.count(F.lit(1)).alias("n")).where(
+    silent = unanswered_accounts(accounts, parsed if landed is None else landed).agg(F.count(F.lit(1)).alias("n")).where(
         F.col("n") > 0
     ).select(F.lit("no_response").alias("outcome"), "n")
     nobody = active_accounts(accounts).agg(F.count(F.lit(1)).alias("_a")).where(
@@ -110,20 +107,20 @@ def response_matching(accounts: DataFrame, parsed: DataFrame) -> DataFrame:
 def sweep_coverage(accounts: DataFrame, parsed: DataFrame, sweep_runs: DataFrame) -> DataFrame:
     """Per logged sweep: landed responses, ok ones, active accounts with an ok response
     that sweep, the active count and the covered share."""
-    per_sweep = parsed.groupBy("sweep_id").agg(
-        F.count(F.lit(1)).alias("n_responses"), F.count_if(F.col("outcome") == "ok").alias("n_ok")
-    )
-    ok_names = parsed.where(F.col("outcome") == "ok").select("sweep_id", "username").distinct()
-    covered = (
-        matched_pairs(accounts, ok_names.withColumn("outcome", F.lit("ok")))
-        .select("sweep_id", "account_id").distinct()
-        .groupBy("sweep_id").agg(F.count(F.lit(1)).alias("n_accounts_ok"))
+    # One pass over the responses: per sweep and name, then with the accounts of that name.
+    named = active_accounts(accounts).groupBy("username").agg(F.count(F.lit(1)).alias("_accounts"))
+    per_sweep = (
+        parsed.groupBy("sweep_id", "username")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("outcome") == "ok").alias("ok"))
+        .join(named, "username", "left")
+        .groupBy("sweep_id").agg(
+            F.sum("n").alias("n_responses"), F.sum("ok").alias("n_ok"),
+            F.sum(F.when(F.col("ok") > 0, F.col("_accounts"))).alias("n_accounts_ok"))
     )
     n_active = active_accounts(accounts).select(F.count(F.lit(1))).scalar()
     return (
         sweep_runs.select("sweep_id", "started_at")
         .join(per_sweep, "sweep_id", "left")
-        .join(covered, "sweep_id", "left")
         .select(
             "sweep_id", "started_at",
             F.coalesce("n_responses", F.lit(0)).cast("long").alias("n_responses"),
@@ -141,18 +138,29 @@ def sweep_coverage(accounts: DataFrame, parsed: DataFrame, sweep_runs: DataFrame
 def failure_streaks(accounts: DataFrame, parsed: DataFrame) -> DataFrame:
     """Per active account with matched responses: attempts, failures since the last ok
     response (by fetched_at, then request_id), the last ok time and the last attempt."""
-    per_name = parsed.select("username", "request_id", "fetched_at", "outcome")
-    last_ok = F.max(F.when(F.col("outcome") == "ok", F.struct("fetched_at", "request_id")))
-    head = per_name.groupBy("username").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.max("fetched_at").alias("last_attempt_at"),
-        last_ok.alias("_last_ok"),
-    )
-    after = (
-        per_name.join(head.select("username", "_last_ok"), "username")
-        .where(F.col("_last_ok").isNull() | (F.struct("fetched_at", "request_id") > F.col("_last_ok")))
-        .groupBy("username").agg(F.count(F.lit(1)).alias("current_failures"))
-    )
+    day = F.to_date("fetched_at").alias("day")
+    checkpoint_root(parsed.sparkSession)
+    attempts = parsed.select("username", "request_id", "fetched_at", "outcome", day).checkpoint()
+    daily = attempts.groupBy("username", "day").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max("fetched_at").alias("last"),
+        F.max(F.when(F.col("outcome") == "ok", F.struct("fetched_at", "request_id"))).alias("ok"),
+    )
+    head = daily.groupBy("username").agg(
+        F.sum("n").alias("attempts"), F.max("last").alias("last_attempt_at"), F.max("ok").alias("_last_ok"),
+        F.collect_list(F.struct("day", "n")).alias("_days"),  # one entry per calendar day
+    ).withColumn("_ok_day", F.to_date("_last_ok.fetched_at")).checkpoint()
+    # Later days count as a whole; single attempts matter only on the day of the last ok one.
+    same_day = (
+        attempts.join(head.select("username", F.col("_ok_day").alias("day"), "_last_ok"), ["username", "day"])
+        .where(F.struct("fetched_at", "request_id") > F.col("_last_ok"))
+        .groupBy("username").agg(F.count(F.lit(1)).alias("_same_day"))
+    )
+    later = F.aggregate(
+        F.filter("_days", lambda d: F.col("_ok_day").isNull() | (d["day"] > F.col("_ok_day"))),
+        F.lit(0).cast("long"), lambda n, d: n + d["n"])
+    after = head.join(same_day, "username", "left").select(
+        "username", (later + F.coalesce("_same_day", F.lit(0))).alias("current_failures"))
     active = active_accounts(accounts).withColumnRenamed("id", "account_id")
     return active.join(head, "username").join(after, "username", "left").select(
         "account_id", "username", "attempts",
@@ -165,18 +173,13 @@ def failure_streaks(accounts: DataFrame, parsed: DataFrame) -> DataFrame:
 def chronic_failures(accounts: DataFrame, parsed: DataFrame, min_attempts: int = 5) -> DataFrame:
     """Active accounts fetched at least ``min_attempts`` times without one ok response,
     with their most frequent outcome (ties to the alphabetically first)."""
-    by_outcome = parsed.groupBy("username", "outcome").agg(F.count(F.lit(1)).alias("n"))
-    per_name = by_outcome.groupBy("username").agg(
+    per_name = parsed.groupBy("username", "outcome").agg(F.count(F.lit(1)).alias("n")).groupBy("username").agg(
         F.sum("n").alias("attempts"),
-        F.sum(F.when(F.col("outcome") == "ok", F.col("n")).otherwise(0)).alias("_ok"),
-    )
-    # At most one row per (username, outcome): a bounded window per name.
-    w = Window.partitionBy("username").orderBy(F.desc("n"), F.asc("outcome"))
-    top = by_outcome.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1)
-    chronic = per_name.where((F.col("_ok") == 0) & (F.col("attempts") >= min_attempts)).join(
-        top.select("username", F.col("outcome").alias("top_outcome"), F.col("n").alias("top_outcome_n")),
-        "username",
+        F.max(F.col("outcome") == "ok").alias("_ok"),
+        F.min(F.struct((-F.col("n")).alias("n"), "outcome")).alias("_top"),
     )
+    chronic = per_name.where(~F.col("_ok") & (F.col("attempts") >= min_attempts)).select(
+        "username", "attempts", F.col("_top.outcome").alias("top_outcome"), (-F.col("_top.n")).alias("top_outcome_n"))
     active = active_accounts(accounts).withColumnRenamed("id", "account_id")
     return active.join(chronic, "username").select(
         "account_id", "username", F.col("attempts").cast("long").alias("attempts"),

@@ -135,9 +135,9 @@ def top_gainers_relative(accounts: DataFrame, snapshots: DataFrame, start=None,
 
 
 def _trend(p: DataFrame) -> DataFrame:
-    """Per account: points, mean count and least-squares slope in followers per day.
+    """Per account: points, mean count and least-squares slope in followers per microsecond.
     covar_pop / var_pop use numerically stable running moments."""
-    t = epoch_micros(F.col("checked_at")) / F.lit(_US_PER_DAY)
+    t = epoch_micros(F.col("checked_at")).cast("double")  # whole microseconds stay exact
     return p.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("n_points"),
         F.avg("follower_count").alias("mean_count"),
@@ -154,7 +154,7 @@ def follower_growth_slope(snapshots: DataFrame) -> DataFrame:
     tr = _trend(points(snapshots))
     return tr.where(F.col("_tmin") < F.col("_last.checked_at")).select(
         "account_id", "n_points", "mean_count",
-        (F.col("_cov") / F.col("_var")).alias("slope_per_day"),
+        (F.col("_cov") / F.col("_var") * _US_PER_DAY).alias("slope_per_day"),
     )
 
 
@@ -167,8 +167,7 @@ def follower_forecast(accounts: DataFrame, snapshots: DataFrame, horizon_days: i
     tr = _trend(points(snapshots))
     active = active_accounts(accounts).withColumnRenamed("id", "account_id")
     slope = F.when(F.col("_var") > 0, F.col("_cov") / F.col("_var")).otherwise(F.lit(0.0))
-    last_t = epoch_micros(F.col("_last.checked_at")) / F.lit(_US_PER_DAY)
-    target_t = last_t + F.lit(float(horizon_days))
+    target_t = epoch_micros(F.col("_last.checked_at")) + F.lit(horizon_days * _US_PER_DAY)
     fitted = F.when(
         F.col("_var") > 0, F.col("mean_count") + slope * (target_t - F.col("_mean_t"))
     ).otherwise(F.col("_last.follower_count").cast("double"))
@@ -176,7 +175,7 @@ def follower_forecast(accounts: DataFrame, snapshots: DataFrame, horizon_days: i
         "account_id", "username", "n_points",
         F.col("_last.checked_at").alias("last_checked_at"),
         F.col("_last.follower_count").alias("last_count"),
-        slope.alias("slope_per_day"),
+        (slope * _US_PER_DAY).alias("slope_per_day"),
         F.lit(horizon_days).alias("horizon_days"),
         (F.col("_last.checked_at") + F.make_dt_interval(days=F.lit(horizon_days))).alias("forecast_at"),
         F.greatest(fitted, F.lit(0.0)).alias("forecast_count"),
@@ -255,16 +254,16 @@ def daily_rank_history(accounts: DataFrame, snapshots: DataFrame) -> DataFrame:
     )
     # At most one row per account and day of the span: a bounded window per account.
     w = Window.partitionBy("account_id").orderBy("day")
-    spans = daily.select(
-        "account_id", "day", F.col("_last.follower_count").alias("follower_count"),
+    active = active_accounts(accounts).withColumnRenamed("id", "account_id")
+    spans = daily.join(active, "account_id").select(
+        "account_id", "username", "day", F.col("_last.follower_count").alias("follower_count"),
         F.date_sub(F.lead("day").over(w), 1).alias("_next"),
     ).withColumn("_upto", F.coalesce("_next", last_day))
     filled = spans.select(
-        "account_id", F.explode(F.sequence("day", "_upto")).alias("day"), "follower_count"
+        "account_id", "username", F.explode(F.sequence("day", "_upto")).alias("day"), "follower_count"
     )
-    active = active_accounts(accounts).withColumnRenamed("id", "account_id")
     ranked = rank_within(
-        filled.join(active, "account_id"), ["day"],
+        filled, ["day"],
         [F.desc_nulls_first("follower_count"), F.asc("username"), F.asc("account_id")], "rank",
     )
     return ranked.select("day", "rank", "account_id", "username", "follower_count")

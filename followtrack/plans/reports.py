@@ -256,7 +256,7 @@ def sweep_rejects(spark: SparkSession, root: str) -> DataFrame:
     """The quarantine: non-ok (account, response) pairs plus 'no_response' per unanswered
     active account."""
     t, parsed = _parsed(spark, root)
-    return sweep.sweep_rejects(t.accounts(), parsed)
+    return sweep.sweep_rejects(t.accounts(), parsed, landed=t.responses())
 
 
 def response_matching(spark: SparkSession, root: str) -> DataFrame:
@@ -269,7 +269,7 @@ def sweep_summary(spark: SparkSession, root: str) -> DataFrame:
     """Items per outcome: matched pairs plus one 'no_response' per unanswered active
     account; ('no_active_accounts', 0) when the registry tracks nobody."""
     t, parsed = _parsed(spark, root)
-    return sweep.sweep_summary(t.accounts(), parsed)
+    return sweep.sweep_summary(t.accounts(), parsed, landed=t.responses())
 
 
 def sweep_coverage(spark: SparkSession, root: str) -> DataFrame:
