@@ -39,11 +39,12 @@ def account_list_flatten(spark: SparkSession, root: str) -> DataFrame:
 def account_upsert(spark: SparkSession, root: str, now=None, next_id=None) -> DataFrame:
     """Apply all submitted lists; writes the next registry, outcomes and summary."""
     reg, outcomes, summary = _upsert(spark, root, now, next_id)
-    out = run_folder(spark, "account_upsert")
-    write_table(reg, f"{out}/accounts")
+    t, out = Tables(spark, root), run_folder(spark, "account_upsert")
+    # Side results first: with a state folder they, too, are read from the present version.
     write_table(outcomes, f"{out}/upsert_outcomes")
     write_table(summary, f"{out}/upsert_summary")
-    return spark.read.schema(schemas.ACCOUNTS).parquet(f"{out}/accounts")
+    written = write_table(reg, t.next_path("accounts") if t.state else f"{out}/accounts")
+    return spark.read.schema(schemas.ACCOUNTS).parquet(written)
 
 
 def upsert_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -66,11 +67,11 @@ def account_delete_cascade(spark: SparkSession, root: str) -> DataFrame:
     """Remove requested accounts and their history; writes registry first, then history
     and the report.  Returns the remaining registry."""
     reg, hist, report = _delete(spark, root)
-    out = run_folder(spark, "account_delete_cascade")
-    write_table(reg, f"{out}/accounts")
-    write_table(hist, f"{out}/profile_snapshots")
+    t, out = Tables(spark, root), run_folder(spark, "account_delete_cascade")
     write_table(report, f"{out}/delete_report")
-    return spark.read.schema(schemas.ACCOUNTS).parquet(f"{out}/accounts")
+    written = write_table(reg, t.next_path("accounts") if t.state else f"{out}/accounts")
+    write_table(hist, t.next_path("profile_snapshots") if t.state else f"{out}/profile_snapshots")
+    return spark.read.schema(schemas.ACCOUNTS).parquet(written)
 
 
 def delete_report(spark: SparkSession, root: str) -> DataFrame:

@@ -69,6 +69,22 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/followtrack/{job}/{uuid.uuid4().hex}"
 
 
+def state_folder(spark: SparkSession) -> str | None:
+    """Where jobs keep what later jobs build on (setting ``spark.followtrack.state``)."""
+    return (spark.conf.get("spark.followtrack.state", None) or "").rstrip("/") or None
+
+
+def stored_versions(spark: SparkSession, path: str) -> list[int]:
+    """Numbers of the completely written ``version=`` folders under ``path``, rising."""
+    if not path_exists(spark, path):
+        return []
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
+    names = [f.getPath().getName() for f in found]
+    numbers = sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
+    return [n for n in numbers if path_exists(spark, f"{path}/version={n}/_SUCCESS")]
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether anything exists at ``path`` on its file system (local, HDFS, object store)."""
     jvm = spark.sparkContext._jvm

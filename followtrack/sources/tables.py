@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from followtrack import schemas
+from followtrack.session import path_exists, state_folder, stored_versions
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -19,20 +20,50 @@ def table_path(root: str, name: str) -> str:
 
 
 class Tables:
-    """The stored tables under one data root, each read with its fixed schema."""
+    """The stored tables under one data root, each read with its fixed schema.
+
+    With a state folder (setting ``spark.followtrack.state``), the registry and the history
+    are those that earlier jobs left there: the newest complete version of each, or else the
+    table under the root, and for the history also the batches appended since.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.state = state_folder(spark)
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, table_path(self.root, name), schemas.TABLES[name])
 
-    def accounts(self) -> DataFrame:
-        return self.read("accounts")
+    def version(self, name: str) -> int:
+        """Number of the newest version in the state folder; 0 for the table under the root."""
+        return max(stored_versions(self.spark, f"{self.state}/{name}"), default=0) if self.state else 0
+
+    def next_path(self, name: str) -> str:
+        """Where the next version of a table belongs."""
+        return f"{self.state}/{name}/version={self.version(name) + 1}"
 
-    def snapshots(self) -> DataFrame:
-        return self.read("profile_snapshots")
+    def batches_path(self) -> str:
+        """Where batches of new history rows belong: beside the version that they extend."""
+        return f"{self.state}/history/after={self.version('profile_snapshots')}"
+
+    def current(self, name: str) -> DataFrame:
+        n = self.version(name)
+        return read_table(self.spark, f"{self.state}/{name}/version={n}", schemas.TABLES[name]) if n else self.read(name)
+
+    def accounts(self) -> DataFrame:
+        return self.current("accounts")
+
+    def snapshots(self, without_batch: str | None = None) -> DataFrame:
+        """The history; ``without_batch`` leaves out a batch that is about to be replaced."""
+        history = self.current("profile_snapshots")
+        if not self.state or not path_exists(self.spark, self.batches_path()):
+            return history
+        stored = StructType([*schemas.STORED_HISTORY.fields, StructField("batch_id", StringType())])
+        appended = self.spark.read.schema(stored).parquet(self.batches_path())
+        if without_batch is not None:
+            appended = appended.where(appended.batch_id != without_batch)
+        return history.unionByName(appended.select(*history.columns))
 
     def responses(self) -> DataFrame:
         return self.read("fetch_responses")
