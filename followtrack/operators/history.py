@@ -127,7 +127,7 @@ def snapshot_interval_gaps(snapshots: DataFrame, max_gap: timedelta = timedelta(
     """Consecutive observations of an account further apart than ``max_gap``."""
     timed = snapshots.where(F.col("account_id").isNotNull() & F.col("checked_at").isNotNull())
     x = with_previous(timed.select("account_id", "id", "checked_at"), ["account_id"],
-                      ["checked_at", "id"], ["checked_at"])
+                      ["checked_at", "id"], ["checked_at"], numbered=False)
     gap_us = micros_between(F.col("prev_checked_at"), F.col("checked_at"))
     return x.where(F.col("has_prev") & (gap_us > int(max_gap.total_seconds() * 1_000_000))).select(
         "account_id",
@@ -189,7 +189,7 @@ def profile_attribute_changes(snapshots: DataFrame) -> DataFrame:
         snapshots.where(F.col("account_id").isNotNull()).select(
             "account_id", "id", "checked_at", *VERSION_FIELDS
         ),
-        ["account_id"], ["checked_at", "id"], VERSION_FIELDS,
+        ["account_id"], ["checked_at", "id"], VERSION_FIELDS, numbered=False,
     ).where(F.col("has_prev"))
     changes = F.array(*[
         F.when(

@@ -2,9 +2,9 @@
 
 A plain ``lag()`` over ``Window.partitionBy(key)`` puts every row of a key into one task;
 with one account holding a third of the history that task would hold a third of the
-data.  Here each key is cut into time segments sized from its row count, ``lag()`` runs
-inside each (key, segment), and the first row of a segment takes the last row of the
-segment before it, read from a small per-segment summary.
+data.  Here all rows are placed in one order by key, time and id, and cut into blocks of
+equal length whatever keys and times they hold.  ``lag()`` runs inside each block, and the
+last row of a block also opens the next one, where the first row finds it.
 """
 
 from __future__ import annotations
@@ -12,46 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from followtrack.functions.timestamps import epoch_micros
-from followtrack.operators.ordering import join_null_safe
+from followtrack.operators.ordering import join_null_safe, with_position
 
-# Rows per (key, segment) that one window task should hold at most on even data.
-DEFAULT_SEGMENT_ROWS = 500_000
+DEFAULT_SEGMENT_ROWS = 500_000  # rows that one window task holds at most
 
 
-def _segmented(df: DataFrame, keys: list[str], time_col: str, nulls_last: bool,
-               segment_rows: int) -> DataFrame:
-    """``df`` with ``_sq_seg`` (time segment within the key), ``_sq_split`` (the key has
-    several segments) and ``_sq_n`` (rows of the key)."""
-    t = epoch_micros(F.col(time_col))
-    stats = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_sq_n"), F.min(t).alias("_sq_tmin"), F.max(t).alias("_sq_tmax")
-    )
-    nseg = F.greatest(F.ceil(F.col("_sq_n") / F.lit(segment_rows)), F.lit(1))
-    width = F.greatest((F.col("_sq_tmax") - F.col("_sq_tmin") + 1) / nseg, F.lit(1.0))
-    # Rows without a time join the last segment (or the first, when NULL sorts first),
-    # where the window's explicit NULL ordering places them after (before) every time.
-    null_seg = nseg - 1 if nulls_last else F.lit(0)
-    seg = F.when(t.isNull(), null_seg).otherwise(
-        F.least(F.floor((t - F.col("_sq_tmin")) / width), nseg - 1)
-    )
-    return (
-        join_null_safe(df, stats, keys)
-        .withColumn("_sq_seg", seg.cast("long"))
-        .withColumn("_sq_split", nseg > 1)
-        .drop("_sq_tmin", "_sq_tmax")
-    )
-
-
-def segment_sizes(df: DataFrame, keys: list[str], time_col: str, *, nulls_last: bool = True,
-                  segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
-    """Rows per (key, segment) as :func:`with_previous` would cut them: a check of how a
-    hot key is spread over window tasks."""
-    return (
-        _segmented(df, keys, time_col, nulls_last, segment_rows)
-        .groupBy(*keys, F.col("_sq_seg").alias("segment"))
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
+def in_blocks(df: DataFrame, keys: list[str], order: list[str], *, nulls_last: bool = True,
+              segment_rows: int = DEFAULT_SEGMENT_ROWS) -> DataFrame:
+    """``df`` with ``_sq_pos`` (place in the order of ``keys`` and ``order``), ``_sq_block`` and
+    ``_sq_own``, which is false for the copy of a block's last row that opens the next block."""
+    time_order = F.asc_nulls_last(order[0]) if nulls_last else F.asc_nulls_first(order[0])
+    placed = with_position(df, [*[F.asc(k) for k in keys], time_order, *[F.asc(c) for c in order[1:]]], "_sq_pos")
+    block = F.floor((F.col("_sq_pos") - 1) / segment_rows)
+    closes = F.col("_sq_pos") % segment_rows == 0
+    blocks = F.when(closes, F.array(block, block + 1)).otherwise(F.array(block))
+    return placed.withColumn("_sq_block", F.explode(blocks)).withColumn("_sq_own", F.col("_sq_block") == block)
 
 
 def with_previous(
@@ -63,63 +38,30 @@ def with_previous(
     nulls_last: bool = True,
     segment_rows: int = DEFAULT_SEGMENT_ROWS,
     prefix: str = "prev_",
+    numbered: bool = True,
     length: str | None = None,
 ) -> DataFrame:
     """Add ``<prefix><c>`` for each of ``cols``, ``has_prev`` and ``seq_pos``.
 
     ``order`` names ascending columns forming a total order within a key; its first
     column is a timestamp, whose NULLs sort after (``nulls_last``) or before all times.
-    Rows without a time cannot be spread by time and stay in one segment.
     ``seq_pos`` numbers the rows of each key from 1 in that order; with ``length`` the
-    key's row count is added under that name.
+    key's row count is added under that name.  Without ``numbered`` both are left out,
+    which saves a join.
     """
-    time_col = order[0]
-    time_order = F.asc_nulls_last(time_col) if nulls_last else F.asc_nulls_first(time_col)
-    sort = [time_order, *[F.asc(c) for c in order[1:]]]
-    segmented = _segmented(df, keys, time_col, nulls_last, segment_rows)
-
-    # Only keys cut into several segments need carry rows.  For them: the last row and
-    # size of every segment (one aggregate, combined map-side), then one carry row per
-    # segment holding the last row of the segment before it.  A key has about
-    # n / segment_rows segments, so the carry window is small.
-    last = F.max(F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"_sq_v_{c}") for c in cols]))
-    summary = segmented.where("_sq_split").groupBy(*keys, "_sq_seg").agg(
-        F.count(F.lit(1)).alias("_sq_cnt"), last.alias("_sq_last")
-    )
-    by_seg = Window.partitionBy(*keys).orderBy("_sq_seg")
-    earlier = by_seg.rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        *keys,
-        "_sq_seg",
-        F.lit(0).alias("_sq_row"),
-        F.coalesce(F.sum("_sq_cnt").over(earlier), F.lit(0)).alias("_sq_off"),
-        F.coalesce(F.lag(F.lit(True)).over(by_seg), F.lit(False)).alias("_sq_flag"),
-        *[F.lag(F.col("_sq_last").getField(f"_sq_v_{c}")).over(by_seg).alias(c) for c in cols],
-    )
-    rows = segmented.drop("_sq_split").select(
-        "*", F.lit(1).alias("_sq_row"), F.lit(None).cast("long").alias("_sq_off"),
-        F.lit(True).alias("_sq_flag"),
-    )
-    # A carry row sorts first in its segment, so lag() of the segment's first row reads
-    # it; everything happens in one window pass over one shuffle.
-    both = rows.unionByName(carry, allowMissingColumns=True)
-    within = Window.partitionBy(*keys, "_sq_seg").orderBy(F.col("_sq_row"), *sort)
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = F.first("_sq_row").over(so_far) == 0
-    position = (
-        F.coalesce(F.first("_sq_off", ignorenulls=True).over(so_far), F.lit(0))
-        + F.row_number().over(within) - F.when(carried, 1).otherwise(0)
-    )
-    out = both.select(
-        "*",
+    rows = in_blocks(df, keys, order, nulls_last=nulls_last, segment_rows=segment_rows)
+    within = Window.partitionBy("_sq_block").orderBy("_sq_pos")
+    key = F.struct(*keys)
+    out = rows.select(
+        "*", F.lag(key).over(within).eqNullSafe(key).alias("has_prev"),
         *[F.lag(c).over(within).alias(f"{prefix}{c}") for c in cols],
-        F.coalesce(F.lag("_sq_flag").over(within), F.lit(False)).alias("has_prev"),
-        position.alias("seq_pos"),
-    ).where(F.col("_sq_row") == 1)
-    if length:
-        out = out.withColumn(length, F.col("_sq_n"))
-    helper = [c for c in out.columns if c.startswith("_sq_")]
-    return out.drop(*helper)
+    ).where("_sq_own").withColumns(
+        {f"{prefix}{c}": F.when(F.col("has_prev"), F.col(f"{prefix}{c}")) for c in cols})
+    if numbered:
+        spans = rows.where("_sq_own").groupBy(*keys).agg(
+            F.min("_sq_pos").alias("_sq_first"), *([F.count(F.lit(1)).alias(length)] if length else []))
+        out = join_null_safe(out, spans, keys).withColumn("seq_pos", F.col("_sq_pos") - F.col("_sq_first") + 1)
+    return out.drop("_sq_pos", "_sq_block", "_sq_own", "_sq_first")
 
 
 def with_next_position_value(df: DataFrame, keys: list[str], cols: list[str], prefix: str = "next_") -> DataFrame:

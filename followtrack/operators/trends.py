@@ -187,7 +187,7 @@ def follower_milestones(snapshots: DataFrame, thresholds=DEFAULT_THRESHOLDS) ->
     (by time, then id) was below it.  An account's first point never crosses."""
     x = with_previous(
         points(snapshots).select("account_id", "id", "checked_at", "follower_count"),
-        ["account_id"], ["checked_at", "id"], ["follower_count"],
+        ["account_id"], ["checked_at", "id"], ["follower_count"], numbered=False,
     ).where(F.col("has_prev"))
     ts = F.array(*[F.lit(int(t)) for t in thresholds])
     crossed = (
@@ -208,7 +208,7 @@ def follower_drops(snapshots: DataFrame, min_drop: float = 0.10) -> DataFrame:
     previous count."""
     x = with_previous(
         points(snapshots).select("account_id", "id", "checked_at", "follower_count"),
-        ["account_id"], ["checked_at", "id"], ["follower_count", "id"],
+        ["account_id"], ["checked_at", "id"], ["follower_count", "id"], numbered=False,
     ).where(F.col("has_prev"))
     share = (F.col("prev_follower_count") - F.col("follower_count")) / F.col("prev_follower_count")
     return x.where((F.col("prev_follower_count") > 0) & (share >= F.lit(min_drop))).select(

@@ -88,7 +88,7 @@ def test_iso_timestamp_text(spark):
 
 
 def test_hot_key_is_spread_over_segments(spark):
-    from followtrack.operators.sequence import segment_sizes
+    from followtrack.operators.sequence import in_blocks
 
     # Made-up history for the test: one account observed every minute for 20,000
     # minutes, holding far more than a third of all rows, beside 100 small accounts.
@@ -102,12 +102,15 @@ def test_hot_key_is_spread_over_segments(spark):
         (F.lit(start) + F.make_dt_interval(hours=(F.col("id") % 50).cast("int"))).cast("timestamp_ntz").alias("checked_at"),
     )
     df = hot.unionByName(small)
-    sizes = {(r.account_id, r.segment): r.rows for r in segment_sizes(df, ["account_id"], "checked_at", segment_rows=1000).collect()}
-    hot_sizes = [n for (a, _), n in sizes.items() if a == 1]
-    assert len(hot_sizes) == 20 and max(hot_sizes) <= 1100
-    assert all(n <= 1000 for (a, _), n in sizes.items() if a != 1)
+    # A burst: another 20,000 rows of that account at one time, and 3,000 without a time.
+    burst = spark.range(30_000, 53_000).select(
+        F.col("id"), F.lit(1).cast("long").alias("account_id"),
+        F.when(F.col("id") < 50_000, F.lit(start)).cast("timestamp_ntz").alias("checked_at"))
+    df = df.unionByName(burst)
+    sizes = in_blocks(df, ["account_id"], ["checked_at", "id"], segment_rows=1000).groupBy("_sq_block").count().collect()
+    assert len(sizes) >= 43 and max(r["count"] for r in sizes) <= 1001  # with the row before the block
     got = with_previous(df, ["account_id"], ["checked_at", "id"], ["id"], segment_rows=1000)
-    w = Window.partitionBy("account_id").orderBy("checked_at", "id")
+    w = Window.partitionBy("account_id").orderBy(F.asc_nulls_last("checked_at"), "id")
     assert_same_rows(got.select("id", "prev_id", "seq_pos").collect(),
                      df.select("id", F.lag("id").over(w), F.row_number().over(w)).collect(), "hot key")
 
