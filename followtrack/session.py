@@ -74,15 +74,16 @@ def state_folder(spark: SparkSession) -> str | None:
     return (spark.conf.get("spark.followtrack.state", None) or "").rstrip("/") or None
 
 
-def stored_versions(spark: SparkSession, path: str) -> list[int]:
-    """Numbers of the completely written ``version=`` folders under ``path``, rising."""
+def newest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    """Number of the newest completely written ``version=`` folder under ``path``, or of the
+    newest one older than ``before``; None if there is none.  Only folder names are listed."""
     if not path_exists(spark, path):
-        return []
+        return None
     folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     found = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(folder)
     names = [f.getPath().getName() for f in found]
-    numbers = sorted(int(n.removeprefix("version=")) for n in names if n.startswith("version="))
-    return [n for n in numbers if path_exists(spark, f"{path}/version={n}/_SUCCESS")]
+    numbers = sorted((int(n.removeprefix("version=")) for n in names if n.startswith("version=")), reverse=True)
+    return next((n for n in numbers if (before is None or n < before) and path_exists(spark, f"{path}/version={n}/_SUCCESS")), None)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

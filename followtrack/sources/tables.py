@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from followtrack import schemas
-from followtrack.session import path_exists, state_folder, stored_versions
+from followtrack.session import newest_version, path_exists, state_folder
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -37,7 +37,7 @@ class Tables:
 
     def version(self, name: str) -> int:
         """Number of the newest version in the state folder; 0 for the table under the root."""
-        return max(stored_versions(self.spark, f"{self.state}/{name}"), default=0) if self.state else 0
+        return (newest_version(self.spark, f"{self.state}/{name}") or 0) if self.state else 0
 
     def next_path(self, name: str) -> str:
         """Where the next version of a table belongs."""

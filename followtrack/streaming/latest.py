@@ -2,9 +2,10 @@
 
 The newest ok response per requested username is kept in Spark's checkpointed state
 store by a streaming aggregation (max by fetched_at, then request_id), so late rows
-never overwrite newer ones and repeated deliveries change nothing.  After every batch
-the changed names are matched to the registry as it stands then, and a new version of
-the current table is written; a replayed batch rewrites its own version.
+never overwrite newer ones and repeated deliveries change nothing.  After every batch a
+new version of the table of names is written; a replayed batch rewrites its own version.
+Readers match the names to the registry as it stands then, so pausing or activating an
+account shows at once.
 """
 
 from __future__ import annotations
@@ -16,42 +17,35 @@ from pyspark.sql.streaming import StreamingQuery
 from followtrack import schemas
 from followtrack.functions.profile_json import classify_responses
 from followtrack.operators.history import active_accounts
-from followtrack.session import path_exists, use_profile_semantics
+from followtrack.session import newest_version, use_profile_semantics
 from followtrack.sources.landing import read_response_stream
 from followtrack.sources.tables import read_table
 
 CURRENT_COLUMNS = ["account_id", "username", "request_id", *schemas.PROFILE_FIELDS, "fetched_at"]
-_CURRENT_SCHEMA = (
-    "account_id bigint, username string, request_id bigint, follower_count bigint, "
-    "profile_pic_url string, full_name string, biography string, fetched_at timestamp_ntz"
+_NAMES_SCHEMA = (
+    "username string, fetched_at timestamp_ntz, request_id bigint, follower_count bigint, "
+    "profile_pic_url string, full_name string, biography string"
 )
+_VALUES = ["fetched_at", "request_id", *schemas.PROFILE_FIELDS]
 
 
-def _previous_version(spark: SparkSession, current: str, batch_seq: int):
-    """Path of the newest table version written before batch ``batch_seq``, or None.
+def _names(spark: SparkSession, table: str, before: int | None = None) -> DataFrame:
+    """The newest version of the table of names, or the newest written before a batch."""
+    n = newest_version(spark, table, before)
+    if n is None:
+        return spark.createDataFrame([], _NAMES_SCHEMA)
+    return spark.read.schema(_NAMES_SCHEMA).parquet(f"{table}/version={n}")
 
-    Batch numbers run consecutively, so the version of the batch before is read directly;
-    the versions are listed only when that one is absent."""
-    if not path_exists(spark, current):
-        return None
-    before = f"{current}/version={batch_seq - 1}"
-    if batch_seq > 0 and path_exists(spark, f"{before}/_SUCCESS"):
-        return before
-    v = spark.read.parquet(current).where(F.col("version") < batch_seq).agg(F.max("version")).first()[0]
-    return None if v is None else f"{current}/version={v}"
 
-
-def current_profiles(spark: SparkSession, out: str) -> DataFrame:
-    """The newest version of the current table."""
-    current = f"{out}/current"
-    v = spark.read.parquet(current).agg(F.max("version")).first()[0]
-    return spark.read.parquet(current).where(F.col("version") == v).select(*CURRENT_COLUMNS)
+def current_profiles(spark: SparkSession, out: str, registry_path: str) -> DataFrame:
+    """The latest profile of every account that is active now."""
+    active = active_accounts(read_table(spark, registry_path, schemas.ACCOUNTS)).withColumnRenamed("id", "account_id")
+    return _names(spark, f"{out}/latest").join(active, "username").select(*CURRENT_COLUMNS)
 
 
 def start_latest_profiles(
     spark: SparkSession,
     landing: str,
-    registry_path: str,
     out: str,
     checkpoint: str,
     *,
@@ -64,22 +58,14 @@ def start_latest_profiles(
         F.col("outcome") == "ok"
     )
     best = ok.groupBy("username").agg(
-        F.max(F.struct("fetched_at", "request_id", *schemas.PROFILE_FIELDS)).alias("best")
+        F.max(F.struct(*_VALUES)).alias("best")
     )
-    current = f"{out}/current"
+    table = f"{out}/latest"
 
     def per_batch(changed: DataFrame, batch_seq: int) -> None:
-        active = active_accounts(read_table(spark, registry_path, schemas.ACCOUNTS))
-        updates = changed.join(active, "username").select(
-            F.col("id").alias("account_id"), "username", "best.request_id",
-            *[F.col(f"best.{c}").alias(c) for c in schemas.PROFILE_FIELDS], "best.fetched_at",
-        )
-        prev = _previous_version(spark, current, batch_seq)
-        table = updates
-        if prev is not None:
-            old = spark.read.schema(_CURRENT_SCHEMA).parquet(prev)
-            table = old.join(updates.select("account_id"), "account_id", "left_anti").unionByName(updates)
-        table.write.mode("overwrite").parquet(f"{current}/version={batch_seq}")
+        known = _names(spark, table, before=batch_seq).unionByName(changed.select("username", "best.*"))
+        merged = known.groupBy("username").agg(F.max(F.struct(*_VALUES)).alias("best")).select("username", "best.*")
+        merged.write.mode("overwrite").parquet(f"{table}/version={batch_seq}")
 
     writer = (
         best.writeStream.outputMode("update").foreachBatch(per_batch)

@@ -57,7 +57,7 @@ def test_latest_profiles_stream_equals_batch(spark, data_dir, scratch):
     # Later sweeps land first: late rows must not overwrite newer ones.
     for parts in (range(3, PARTS), range(0, 3)):
         _land(spark, root, landing, parts)
-        start_latest_profiles(spark, landing, registry, out, ck, max_files_per_trigger=1).awaitTermination()
+        start_latest_profiles(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
     acc = spark.read.schema(schemas.ACCOUNTS).parquet(registry)
     resp = spark.read.schema(schemas.RESPONSES).parquet(str(root / "fetch_responses.parquet"))
     ok = sweep.matched_pairs(acc, sweep.parse_distinct(resp)).where("outcome = 'ok'")
@@ -65,7 +65,14 @@ def test_latest_profiles_stream_equals_batch(spark, data_dir, scratch):
         F.max(F.struct("fetched_at", "request_id", *schemas.PROFILE_FIELDS)).alias("b"))
     expected = best.select("account_id", "username", "b.request_id",
                            *[f"b.{c}" for c in schemas.PROFILE_FIELDS], "b.fetched_at")
-    assert_same_rows(current_profiles(spark, out).select(*CURRENT_COLUMNS).collect(), expected.collect(), "latest")
+    assert_same_rows(current_profiles(spark, out, registry).select(*CURRENT_COLUMNS).collect(), expected.collect(), "latest")
+    # Pausing an account hides it and activating one shows its earlier response, without new ones.
+    swapped = str(scratch / "swapped")
+    acc.withColumn("status", F.when(F.col("status") == "active", "paused").otherwise("active")).write.parquet(swapped)
+    flipped = spark.read.schema(schemas.ACCOUNTS).parquet(swapped)
+    others = sweep.matched_pairs(flipped, sweep.parse_distinct(resp)).where("outcome = 'ok'").select("account_id").distinct()
+    shown = current_profiles(spark, out, swapped).select("account_id").collect()
+    assert shown and sorted(r[0] for r in shown) == sorted(r[0] for r in others.collect())
 
 
 def test_outcome_windows_stream_equals_batch(spark, data_dir, scratch):
