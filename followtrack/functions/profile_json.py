@@ -22,6 +22,8 @@ _USER_STRUCT = (
     "full_name variant, biography variant, username variant>"
 )
 
+_USER_TEXT = "results array<struct<content struct<data struct<user string>>>>"
+
 # Outcomes, in the order in which they are tested: the first that applies wins.
 OUTCOMES = ["http_error", "bad_json", "no_user", "no_count", "bad_value", "ok"]
 
@@ -75,8 +77,11 @@ def _count_reading(c: Column, kind: Column):
 def _fallback_count(doc: Column, body: Column):
     """Last key of the user object, in document order, whose name contains 'follow' (any
     case) and whose value is an object with key ``count``: (key, count value).  VARIANT
-    objects keep their keys sorted, so the order comes from the raw text."""
-    user_text = F.get_json_object(body, USER_PATH)
+    objects keep their keys sorted, so the order comes from the raw text, of the last object
+    where ``user`` is repeated."""
+    results = F.from_json(body, _USER_TEXT).getField("results")
+    last = F.get(results, 0).getField("content").getField("data").getField("user")
+    user_text = F.coalesce(last, F.get_json_object(body, USER_PATH))
     keys = F.array_distinct(F.json_object_keys(user_text))
     user_map = F.try_variant_get(doc, USER_PATH, "map<string,variant>")
     candidates = F.filter(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-import unicodedata
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -33,14 +32,8 @@ def is_blank(col) -> Column:
     return col.rlike(r"(?U)^\s*$")
 
 
-def _nfc_handle(value):
-    if value is None:
-        return None
-    return unicodedata.normalize("NFC", value).strip().lower()
-
-
 @F.pandas_udf(StringType())
 def normalized_handle(names: pd.Series) -> pd.Series:
     """NFC form, white space removed at both ends, lower case.  Spark has no Unicode
     normalisation function, so this small helper runs on Arrow batches."""
-    return names.map(_nfc_handle)
+    return names.str.normalize("NFC").str.strip().str.lower()

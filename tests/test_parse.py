@@ -118,6 +118,17 @@ def test_whole_table_matches_plain_python(spark, data_dir, scale, fallback):
             assert g.count_key == key, rid
 
 
+def test_follow_keys_come_from_the_last_repeated_user(spark):
+    use_profile_semantics(spark)
+    # Made-up bodies: `user` twice, with other keys or the same keys in another order.
+    last = '{"z_follow":{"count":4},"a_follow":{"count":5}}'
+    bodies = ['{"results":[{"content":{"data":{"user":%s,"user":%s}}}]}' % (first, last)
+              for first in ('{"x":1}', '{"a_follow":{"count":1},"z_follow":{"count":2}}')]
+    rows = [(i, 1, "name", 200, body, None) for i, body in enumerate(bodies)]
+    got = parse_distinct(spark.createDataFrame(rows, RESPONSES), True).collect()
+    assert [(r.outcome, r.follower_count, r.count_key) for r in got] == [("ok", 5, "a_follow")] * 2
+
+
 def test_each_body_is_parsed_once(spark, data_dir):
     use_profile_semantics(spark)
     table = spark.read.schema(RESPONSES).parquet(str(root_of(data_dir, "sf0.01") / "fetch_responses.parquet"))
