@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
-    python -m followtrack <job> <data-root> [--out PATH] [--state PATH] [--batch NAME] [--show N]
+    python -m followtrack <job> <data-root> [--out PATH] [--state PATH] [--batch NAME]
+        [--lists PATH] [--show N]
 
 ``job`` is the name of a function in ``followtrack.plans`` (for example ``leaderboard``,
 ``sweep_ingest`` or ``account_upsert``).  With ``--out`` the result is written as Parquet;
@@ -39,12 +40,13 @@ def main(argv=None) -> int:
     parser.add_argument("--out", help="write the result here as Parquet")
     parser.add_argument("--state", help="folder in which jobs keep the registry and history for later jobs")
     parser.add_argument("--batch", help="name of a sweep's batch; the same name replaces its rows")
+    parser.add_argument("--lists", help="submitted account lists as JSON files, in place of the stored submissions")
     parser.add_argument("--show", type=int, default=20)
     args = parser.parse_args(argv)
     spark = build_session(f"followtrack-{args.job}")
     if args.state:
         spark.conf.set("spark.followtrack.state", args.state)
-    named = {"batch_id": args.batch} if args.batch else {}
+    named = {k: v for k, v in {"batch_id": args.batch, "lists": args.lists}.items() if v}
     result = jobs[args.job](spark, args.root, **named)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

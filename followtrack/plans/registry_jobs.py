@@ -1,4 +1,6 @@
-"""Registry changes as batch jobs: submitted lists, the upsert and the cascading delete."""
+"""Registry changes as batch jobs: submitted lists, the upsert and the cascading delete.
+
+Lists come from the table of submissions, or with ``lists`` from a folder of JSON files."""
 
 from __future__ import annotations
 
@@ -8,37 +10,37 @@ from pyspark.sql import functions as F
 from followtrack import schemas
 from followtrack.operators import registry
 from followtrack.session import run_folder, use_profile_semantics
+from followtrack.sources.account_lists import read_account_list_files
 from followtrack.sources.sinks import write_table
 from followtrack.sources.tables import Tables
 
 
-def _flatten(spark: SparkSession, root: str):
-    """The tables, the ordered entries and the validity of every submitted document."""
+def _submissions(spark: SparkSession, root: str, lists: str | None) -> DataFrame:
     use_profile_semantics(spark)
-    t = Tables(spark, root)
-    return t, *registry.flatten_account_lists(t.submissions())
+    return read_account_list_files(spark, lists) if lists else Tables(spark, root).submissions()
 
 
-def _upsert(spark: SparkSession, root: str, now=None, next_id=None):
+def _upsert(spark: SparkSession, root: str, now=None, next_id=None, lists: str | None = None):
     """Registry, outcomes and summary of applying every submitted list in order."""
-    t, entries, documents = _flatten(spark, root)
+    submitted = _submissions(spark, root, lists)
+    entries, documents = registry.flatten_account_lists(submitted)
     # The run happens when the last list has arrived.
-    when = now if now is not None else t.submissions().select(F.max("submitted_at")).scalar()
-    return registry.upsert_accounts(t.accounts(), entries, documents, when, next_id)
+    when = now if now is not None else submitted.select(F.max("submitted_at")).scalar()
+    return registry.upsert_accounts(Tables(spark, root).accounts(), entries, documents, when, next_id)
 
 
-def account_list_flatten(spark: SparkSession, root: str) -> DataFrame:
+def account_list_flatten(spark: SparkSession, root: str, lists: str | None = None) -> DataFrame:
     """Ordered request rows; invalid documents go to a side output with their reason."""
-    _, entries, documents = _flatten(spark, root)
+    entries, documents = registry.flatten_account_lists(_submissions(spark, root, lists))
     documents.where(~F.col("valid")).write.mode("overwrite").parquet(
         f"{run_folder(spark, 'account_list_flatten')}/invalid_documents"
     )
     return entries
 
 
-def account_upsert(spark: SparkSession, root: str, now=None, next_id=None) -> DataFrame:
+def account_upsert(spark: SparkSession, root: str, now=None, next_id=None, lists: str | None = None) -> DataFrame:
     """Apply all submitted lists; writes the next registry, outcomes and summary."""
-    reg, outcomes, summary = _upsert(spark, root, now, next_id)
+    reg, outcomes, summary = _upsert(spark, root, now, next_id, lists)
     t, out = Tables(spark, root), run_folder(spark, "account_upsert")
     # Side results first: with a state folder they, too, are read from the present version.
     write_table(outcomes, f"{out}/upsert_outcomes")
@@ -47,14 +49,14 @@ def account_upsert(spark: SparkSession, root: str, now=None, next_id=None) -> Da
     return spark.read.schema(schemas.ACCOUNTS).parquet(written)
 
 
-def upsert_outcomes(spark: SparkSession, root: str) -> DataFrame:
+def upsert_outcomes(spark: SparkSession, root: str, lists: str | None = None) -> DataFrame:
     """Each submitted entry as added, updated or rejected, as the ordered upsert decides."""
-    return _upsert(spark, root)[1]
+    return _upsert(spark, root, lists=lists)[1]
 
 
-def upsert_summary(spark: SparkSession, root: str) -> DataFrame:
+def upsert_summary(spark: SparkSession, root: str, lists: str | None = None) -> DataFrame:
     """Per submission: added and skipped counts and the service's message."""
-    return _upsert(spark, root)[2]
+    return _upsert(spark, root, lists=lists)[2]
 
 
 def _delete(spark: SparkSession, root: str):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
 from followtrack import schemas
 
@@ -18,7 +18,10 @@ def _with_corrupt(schema: StructType) -> StructType:
 
 def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Landed responses with the fixed response schema plus ``_corrupt_record``, which holds
-    the raw line of a JSON record that does not fit the schema (NULL for Parquet)."""
+    the raw line of a JSON record, or a Parquet row as JSON, that does not fit the schema.
+
+    Parquet integers are read at their full width first, so a file with wider columns loads
+    and only values too large for the schema are misfits."""
     if fmt == "json":
         return (
             spark.read.schema(_with_corrupt(schemas.RESPONSES))
@@ -26,9 +29,14 @@ def read_responses(spark: SparkSession, path: str, fmt: str = "parquet") -> Data
             .option("columnNameOfCorruptRecord", _CORRUPT)
             .json(path)
         )
-    return spark.read.schema(schemas.RESPONSES).format(fmt).load(path).withColumn(
-        _CORRUPT, F.lit(None).cast("string")
-    )
+    narrow = [f.name for f in schemas.RESPONSES.fields if f.dataType == IntegerType()]
+    wide = StructType([StructField(f.name, LongType() if f.name in narrow else f.dataType) for f in schemas.RESPONSES.fields])
+    rows = spark.read.schema(wide).format(fmt).load(path)
+    misfit = F.lit(False)
+    for c in narrow:
+        misfit = misfit | (F.col(c).isNotNull() & F.col(c).try_cast("int").isNull())
+    return rows.withColumn(_CORRUPT, F.when(misfit, F.to_json(F.struct(*rows.columns)))).withColumns(
+        {c: F.col(c).try_cast("int") for c in narrow})
 
 
 def read_response_stream(spark: SparkSession, path: str, fmt: str = "parquet",

@@ -71,6 +71,19 @@ def test_json_landing_quarantines_misfits(spark, scratch):
     assert sorted(r.reason for r in quarantine.collect()) == ["does_not_fit_schema", "missing_sweep_id"]
 
 
+def test_wide_parquet_landing_loads_and_quarantines_overflow(spark, scratch):
+    # Made-up landing whose status column is wider than the schema; one value is too large.
+    path = str(scratch / "wide")
+    spark.sql("""
+        SELECT id AS request_id, 1L AS sweep_id, 'a' AS username, IF(id = 2, 5000000000L, 200L) AS http_status,
+               '{}' AS body, TIMESTAMP_NTZ '2024-01-01 10:00:00' AS fetched_at FROM range(1, 4)""").write.parquet(path)
+    rows, quarantine = split_landing(read_responses(spark, path))
+    assert sorted((r.request_id, r.http_status) for r in rows.collect()) == [(1, 200), (3, 200)]
+    assert rows.schema["http_status"].dataType.simpleString() == "int"
+    bad = quarantine.collect()
+    assert [r.reason for r in bad] == ["does_not_fit_schema"] and "5000000000" in bad[0].raw_record
+
+
 def test_jdbc_history_round_trip(spark, data_dir):
     import uuid
 
@@ -91,3 +104,17 @@ def test_command_line_runs_a_job(spark, data_dir, scratch):
     out = scratch / "board"
     assert main(["leaderboard", str(root_of(data_dir, "sf0.001")), "--out", str(out)]) == 0
     assert spark.read.parquet(str(out)).count() > 0
+
+
+def test_command_line_takes_account_list_files(spark, data_dir, scratch):
+    from followtrack.__main__ import main
+
+    # A made-up submitted document for the test.
+    (scratch / "lists").mkdir()
+    (scratch / "lists" / "a.json").write_text('{"accounts": [{"username": "made_up.name"}, {"username": "other.made_up"}]}')
+    out = str(scratch / "registry")
+    root = root_of(data_dir, "sf0.001")
+    assert main(["account_upsert", str(root), "--lists", str(scratch / "lists"), "--out", out]) == 0
+    before = spark.read.parquet(str(root / "accounts.parquet")).count()
+    after = spark.read.parquet(out)
+    assert after.count() == before + 2 and after.where("username = 'made_up.name' and status = 'active'").count() == 1
