@@ -25,13 +25,13 @@ INLINE = frozenset(
     "ruby s samp small span strike strong sub sup time tt u var wbr".split())
 # Elements without article text.
 DROPPED = frozenset(
-    "head script style noscript template iframe object svg math canvas audio video nav aside footer form button "
+    "head title script style noscript template iframe object svg math canvas audio video nav aside footer form button "
     "select textarea input dialog menu".split())
 # Words in class, id or role that mark the same, and those that only do so outside an article.
 DROPPED_NAMES = frozenset(
     "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies "
-    "consent gdpr notice notices alert popup modal newsletter subscribe signup paywall menu nav navbar navigation "
-    "breadcrumb breadcrumbs sidebar comment comments disqus respond replies share sharing social related "
+    "cookiebar consent gdpr notice notices alert popup modal newsletter subscribe signup paywall menu nav navbar navigation "
+    "breadcrumb breadcrumbs sidebar comment comments commentlist feedback disqus respond replies share sharing social related "
     "recommended pagination pager widget footer toolbar complementary contentinfo".split())
 HEADER_NAMES = frozenset("header masthead topbar".split())
 # A start tag of the first kind ends an open element of the second.
@@ -43,6 +43,19 @@ _ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td
 _SCOPES = frozenset("ul ol dl table select article section div body html".split())
 _HOLDERS = frozenset(("html", "body", "article", "main"))
 _NAME = re.compile(r"[a-z]+").findall
+# Names that tell of what an element has beside it, such as has-sidebar, don't mark the element.
+_LAYOUT = ("has-", "with-", "no-")
+_HIDDEN = re.compile(r"display\s*:\s*none")
+
+
+def _names(attrs: list[tuple[str, str | None]]) -> set[str]:
+    """The words in an element's class, id and role."""
+    given = (value.lower() for key, value in attrs if value and key in ("class", "id", "role"))
+    return {n for value in given for part in value.split() if not part.startswith(_LAYOUT) for n in _NAME(part)}
+
+
+def _hidden(attrs: list[tuple[str, str | None]]) -> bool:
+    return any(key == "hidden" or key == "style" and value and _HIDDEN.search(value.lower()) for key, value in attrs)
 
 
 class Page(HTMLParser):
@@ -71,16 +84,18 @@ class Page(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS_END_P:
             self._end(("p",), _SCOPES)
+        if tag == "body" or tag in _BLOCKS_END_P:  # the head may lack its end tag
+            self._end(("head",), _SCOPES)
         if tag in _ENDS:
             self._end(_ENDS[tag], _SCOPES - {"div"})
         up = self.open[-1]
-        names = {n for key, value in attrs if key in ("class", "id", "role") and value for n in _NAME(value.lower())}
+        names = _names(attrs)
         at = len(self.tags)
         self.tags.append(tag)
         self.parents.append(up)
         self.inside.append(self.inside[up] or tag in ("article", "main"))
         self.dropped.append(self.dropped[up] or tag not in _HOLDERS and (
-            tag in DROPPED or not DROPPED_NAMES.isdisjoint(names) or any(key == "hidden" for key, _ in attrs)
+            tag in DROPPED or not DROPPED_NAMES.isdisjoint(names) or _hidden(attrs)
             or not self.inside[up] and (tag == "header" or not HEADER_NAMES.isdisjoint(names))))
         self.in_link.append(self.in_link[up] or tag == "a")
         self.chars.append(0)

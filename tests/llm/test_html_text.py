@@ -25,6 +25,18 @@ def test_unmarked_article():
     assert main_text(page).split("\n") == ["Heading", PROSE.strip(), "Short.", PROSE.strip()]
 
 
+def test_layouts_without_end_tags_or_with_telling_names():
+    story = f"<h1>Mill</h1><p>{PROSE}</p>"
+    for page in (
+        f"<head><title>T</title><body><div>{story}</div>",
+        f"<title>T</title>{story}",
+        f"<body><div class='wrap has-sidebar'><div>{story}</div><div class='sidebar'>{PROSE}</div></div>",
+        f"<body><div>{story}</div><ol class='commentlist'><li>{PROSE}</li></ol>",
+        f"<body><div>{story}<div style='display: none'>{PROSE}</div></div>",
+    ):
+        assert main_text(page).split("\n") == ["Mill", PROSE.strip()], page
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep" + "</div>" * 3000
     df = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (3, "plain text &am", "a"), (3, "plain text &am", "a"),
