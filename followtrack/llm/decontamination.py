@@ -43,6 +43,12 @@ def slot_values(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SLOTS), F.lit(0))
 
 
+def slots(words: Column, text: Column) -> Column:
+    """(at, value) of every placeholder among the ``words`` of ``text``'s template."""
+    places = F.array_compact(F.transform(words, lambda w, i: F.when(w.isin(_NUMBER, _UNIT, _NAME), i)))
+    return F.arrays_zip(places.alias("at"), slot_values(text).alias("value"))
+
+
 def windows(words: Column) -> Column:
     """Hash of every run of five words; fewer words are one run, no words none."""
     runs = F.transform(
@@ -56,6 +62,14 @@ def _sized(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
 
 
+def _covered() -> Column:
+    """The slots of ``item_slots`` that lie in windows found at the usual distance ``start``.
+    There the document has a placeholder of the same kind in the same place."""
+    placed = F.filter("windows", lambda w: w["start"] == F.col("start"))
+    return F.filter("item_slots", lambda s: F.exists(
+        placed, lambda w: s["at"].between(w["item_at"], w["item_at"] + (WINDOW - 1))))
+
+
 def leaks(df: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, item_id, coverage, verbatim_slots) for each item of ``benchmark`` (item_id, text)
     that a document of ``df`` holds.
@@ -67,8 +81,9 @@ def leaks(df: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "
     plain = df.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id is not null")
     items = (
         benchmark.where("item_id is not null").dropDuplicates(["item_id"])
-        .select("item_id", template(F.col("text")).alias("item_words"), slot_values(F.col("text")).alias("item_slots"))
-        .withColumn("hashes", windows(F.col("item_words"))).where("size(hashes) > 0").checkpoint()
+        .select("item_id", template(F.col("text")).alias("item_words"), F.col("text"))
+        .withColumn("item_slots", slots(F.col("item_words"), F.col("text")))
+        .withColumn("hashes", windows(F.col("item_words"))).drop("text").where("size(hashes) > 0").checkpoint()
     )
     searched = items.select("item_id", F.size("hashes").alias("n"), F.posexplode("hashes").alias("item_at", "hash")).checkpoint()
     found = (
@@ -76,23 +91,26 @@ def leaks(df: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "
         .select("id", F.posexplode(windows(F.col("words"))).alias("at", "hash"))
         .join(_sized(searched), "hash")
         .groupBy("id", "item_id", "n", "item_at").agg(F.min(F.col("at") - F.col("item_at")).alias("start"))
-        .groupBy("id", "item_id", "n").agg(F.count(F.lit(1)).alias("held"), F.mode("start", True).alias("start"))
+        .groupBy("id", "item_id", "n").agg(
+            F.count(F.lit(1)).alias("held"), F.mode("start", True).alias("start"),
+            F.collect_list(F.struct("start", "item_at")).alias("windows"))  # one per window of the item
         .where(F.col("held") >= COVERAGE * F.col("n"))
         .join(items.select("item_id", "item_slots"), "item_id")
-        .select("id", "item_id", (F.col("held") / F.col("n")).alias("coverage"), "start", "item_slots").checkpoint()
+        .select("id", "item_id", (F.col("held") / F.col("n")).alias("coverage"), _covered().alias("covered"), "start")
+        .select("id", "item_id", "coverage", F.col("covered.value").alias("item_values"),
+                F.transform("covered.at", lambda at: at + F.col("start")).alias("places")).checkpoint()
     )
-    # Only items with slots need a second look at the document, from where the item starts.
-    before = F.size(F.filter(F.slice("words", 1, F.greatest("start", F.lit(0))), lambda w: w.isin(_NUMBER, _UNIT, _NAME)))
-    pairs = F.arrays_zip("item_slots", F.slice("slots", before + 1, F.greatest(F.size("item_slots"), F.lit(1))).alias("own"))
+    # Only items with slots need a second look at the document, for the values in the same places.
+    placed = F.filter(slots(template(F.col("text")), F.col("text")), lambda s: F.array_contains("places", s["at"]))
     filled = (
-        plain.join(_sized(found.where("size(item_slots) > 0")), "id")
-        .withColumn("words", template(F.col("text"))).withColumn("slots", slot_values(F.col("text")))
-        .withColumn("pairs", pairs)
-        .where(F.size(F.array_distinct("pairs")) == F.size(F.array_distinct("item_slots")))
-        .select("id", "item_id", "coverage", F.forall("pairs", lambda p: p["item_slots"].eqNullSafe(p["own"])).alias("verbatim_slots"))
+        plain.join(_sized(found.where("size(places) > 0")), "id")
+        .withColumn("own_values", F.transform(placed, lambda s: s["value"]))
+        .where(F.size("own_values") == F.size("item_values"))
+        .where(F.size(F.array_distinct(F.arrays_zip("item_values", "own_values"))) == F.size(F.array_distinct("item_values")))
+        .select("id", "item_id", "coverage", (F.col("item_values") == F.col("own_values")).alias("verbatim_slots"))
         .dropDuplicates(["id", "item_id"])
     )
-    return found.where("size(item_slots) = 0").select("id", "item_id", "coverage", F.lit(True).alias("verbatim_slots")).union(
+    return found.where("size(places) = 0").select("id", "item_id", "coverage", F.lit(True).alias("verbatim_slots")).union(
         filled).withColumnRenamed("id", id)
 
 

@@ -26,6 +26,17 @@ def test_reparameterised_question(spark):
     assert leaks(docs.limit(0), items).count() == 0 and leaks(docs, items.limit(0)).count() == 0
 
 
+def test_slots_keep_their_places(spark):
+    # Made-up question; its first word counts as a name only inside a sentence.
+    question = "Anna has 5 red pears and 7 green ones, so Bert takes 5 of them home before he eats 7 more in the yard at noon"
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "once more we ask, " + question), (2, question.split(" ", 3)[3]),
+        (3, question.replace("home", "home in May")), (4, "In 1999, " + question.replace("takes 5", "takes 6")),
+    ], "doc_id long, text string")
+    assert {r.doc_id: r.verbatim_slots for r in leaks(docs, items).collect()} == {1: True, 2: True, 3: True}
+
+
 def test_documents_that_hold_an_item(spark, data_dir):
     root = str(data_dir / "sf0.01")
     items = spark.read.parquet(f"{root}/benchmark.parquet").collect()
