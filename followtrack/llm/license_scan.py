@@ -28,14 +28,15 @@ def bigrams(read: Column) -> Column:
 
 
 def templates(spark: SparkSession, least: int = LEAST_DICE) -> DataFrame:
-    """(license, template, pairs, n, size): each template with every size a
-    passage may have.  Sizes count all neighbouring pairs, repeated ones too."""
+    """(license, template, pairs, size): each template with every size a passage may have.
+    Sizes count repeated pairs too, so that a passage's distinct pairs, which the coefficient
+    compares, need to be found only where its length fits."""
     rows = [(name, text) for source in (NOTICES, TEXTS) for name, texts in source.items() for text in texts]
     sized = spark.createDataFrame(rows, "license string, template string").withColumn("read", words(F.col("template")))
-    n = F.size("read") - 1
-    low, high = F.ceil(n * least / (200 - least)), F.floor(n * (200 - least) / least)
-    return sized.select(
-        "license", "template", bigrams(F.col("read")).alias("pairs"), n.alias("n"), F.explode(F.sequence(low.cast("int"), high.cast("int"))).alias("size"))
+    low = F.ceil(F.size("pairs") * least / (200 - least))
+    high = F.floor((F.size("read") - 1) * (200 - least) / least)
+    return sized.withColumn("pairs", bigrams(F.col("read"))).select(
+        "license", "template", "pairs", F.explode(F.sequence(low.cast("int"), high.cast("int"))).alias("size"))
 
 
 def licenses(df: DataFrame, known: DataFrame, least: int = LEAST_DICE, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -57,8 +58,9 @@ def licenses(df: DataFrame, known: DataFrame, least: int = LEAST_DICE, id: str =
         .withColumn("own", bigrams(F.col("read")))
         .join(F.broadcast(known), "size")
         .withColumn("common", F.size(F.array_intersect("own", "pairs")))
-        .where(200 * F.col("common") >= least * (F.col("size") + F.col("n")))
-        .withColumn("dice", 2 * F.col("common") / (F.col("size") + F.col("n")))
+        .withColumn("both", F.size("own") + F.size("pairs"))
+        .where(200 * F.col("common") >= least * F.col("both"))
+        .withColumn("dice", 2 * F.col("common") / F.col("both"))
         # A passage states the licence it is closest to.
         .groupBy("id", "passage").agg(F.max(F.struct("dice", "license")).alias("closest"))
         .select("id", "passage", "closest.*")
