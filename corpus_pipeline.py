@@ -27,8 +27,8 @@ def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    copies = near_duplicates.near_duplicate_groups(docs).where("not kept").select("doc_id").distinct()
+    """One document of each group of near-duplicates, linked from 80 % of joint shingles."""
+    copies = near_duplicates.near_duplicate_groups(docs, percent=80).where("not kept").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -24,3 +24,12 @@ def test_empty_documents(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES[:-1]:
         got = stage(spark, docs.limit(0), root)
         assert got.columns == docs.columns and got.count() == 0
+
+
+def test_near_copies_from_80_percent_are_removed(spark):
+    # Made-up texts of 100 words; with one word changed and the end missing, 83 of 101 shingles are shared.
+    words = [f"word{i}" for i in range(100)]
+    near = [*words[:50], "other", *words[51:93]]
+    rows = [(1, " ".join(words)), (2, " ".join(near)), (3, "a text of its own that nothing else is like")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {1, 3}
