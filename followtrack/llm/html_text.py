@@ -4,7 +4,8 @@ A page is parsed into its elements.  Each element's density is its characters pe
 lowered where they are mostly links.  The element whose children's densities add up highest
 marks the article.  The least dense element on the way from the page's body to it sets the
 threshold that text beside that way must reach.  Elements that are never part of an article
-(menus, footers, adverts, comments and the like) are left out from the start.
+(menus, footers, adverts, comments and the like) are left out from the start.  A name that only
+contains a word for these leaves an element out if most of its text is links.
 """
 
 from __future__ import annotations
@@ -27,13 +28,21 @@ INLINE = frozenset(
 DROPPED = frozenset(
     "head title script style noscript template iframe object svg math canvas audio video nav aside footer form button "
     "select textarea input dialog menu".split())
-# Words in class, id or role that mark the same, and those that only do so outside an article.
-DROPPED_NAMES = frozenset(
-    "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies "
-    "cookiebar consent gdpr notice notices alert popup modal newsletter subscribe signup paywall menu nav navbar navigation "
-    "breadcrumb breadcrumbs sidebar comment comments commentlist feedback disqus respond replies share sharing social related "
-    "recommended pagination pager widget footer toolbar complementary contentinfo".split())
-HEADER_NAMES = frozenset("header masthead topbar".split())
+# Whole names in class, id or role that mark the same, and those that only do so outside an article.
+_REPLY_NAMES = frozenset(
+    "comment comments commentlist comment-list comments-area comment-respond post-comments disqus disqus-thread respond "
+    "replies".split())
+_LIST_NAMES = _REPLY_NAMES | frozenset(
+    "related related-posts related-articles related-stories recommended recommended-articles".split())
+DROPPED_NAMES = _LIST_NAMES | frozenset(
+    "ad ads adv advert adverts advertisement advertising adsbygoogle ad-slot ad-container ad-wrapper ad-banner sponsor "
+    "sponsored promo promotion cookie cookies cookiebar cookie-bar cookie-banner cookie-notice cookie-consent consent gdpr "
+    "popup modal newsletter newsletter-signup subscribe signup paywall menu nav navbar navigation breadcrumb breadcrumbs "
+    "sidebar feedback share sharing share-buttons social social-share social-links pagination pager widget footer site-footer "
+    "toolbar complementary contentinfo".split())
+OUTER_NAMES = frozenset("header site-header masthead topbar banner notice notices alert".split())
+_WORDS = frozenset(n for n in DROPPED_NAMES | OUTER_NAMES if "-" not in n)
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A start tag of the first kind ends an open element of the second.
 _BLOCKS_END_P = frozenset(
     "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header "
@@ -48,10 +57,24 @@ _LAYOUT = ("has-", "with-", "no-")
 _HIDDEN = re.compile(r"display\s*:\s*none")
 
 
-def _names(attrs: list[tuple[str, str | None]]) -> set[str]:
-    """The words in an element's class, id and role."""
-    given = (value.lower() for key, value in attrs if value and key in ("class", "id", "role"))
-    return {n for value in given for part in value.split() if not part.startswith(_LAYOUT) for n in _NAME(part)}
+def _values(attrs: list[tuple[str, str | None]], key: str) -> set[str]:
+    return {n for k, value in attrs if k == key and value for n in value.lower().replace("_", "-").split()}
+
+
+def _marked(tag: str, attrs: list[tuple[str, str | None]], inside: bool) -> str:
+    """What an element's names say of it: "list" for replies and related links, "other" for what else
+    no article has, "perhaps" if a class only contains a word for these, else nothing."""
+    if tag in _HOLDERS or tag in _HEADINGS or not attrs:
+        return ""
+    classes, ids = _values(attrs, "class"), _values(attrs, "id")
+    # Sections and anchors of an article have ids made from its headings, whatever these are about.
+    names = classes | _values(attrs, "role") | (ids & _REPLY_NAMES if inside or tag == "section" or tag in INLINE else ids)
+    if not _LIST_NAMES.isdisjoint(names):
+        return "list"
+    if not DROPPED_NAMES.isdisjoint(names) or not inside and not OUTER_NAMES.isdisjoint(names):
+        return "other"
+    words = (n for name in classes if not name.startswith(_LAYOUT) for n in _NAME(name))
+    return "perhaps" if tag not in INLINE and not _WORDS.isdisjoint(words) else ""
 
 
 def _hidden(attrs: list[tuple[str, str | None]]) -> bool:
@@ -65,10 +88,28 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.dropped, self.inside = ["html"], [0], [False], [False]
         self.chars, self.linked, self.in_link = [0], [0], [False]
+        self.marks, self.listed, self.mains, self.articles = [""], [False], [], []
         self.events: list[tuple[int, str | None]] = []
         self.open = [0]
         self.feed(html)
         self.close()
+        self._drop_marked()
+
+    def _drop_marked(self) -> None:
+        """Drop elements for their names, unless they hold the page's main part or its longest article."""
+        chars, linked = self.chars[:], self.linked[:]
+        for i in range(len(self.tags) - 1, 0, -1):
+            chars[self.parents[i]] += chars[i]
+            linked[self.parents[i]] += linked[i]
+        holders = {0}
+        for i in [*self.mains, *sorted(self.articles, key=lambda i: -chars[i])[:1]]:
+            while chars[i] and i not in holders:
+                holders.add(i)
+                i = self.parents[i]
+        for i in range(1, len(self.tags)):
+            mark = self.marks[i]
+            self.dropped[i] = self.dropped[i] or self.dropped[self.parents[i]] or i not in holders and (
+                2 * linked[i] > chars[i] if mark == "perhaps" else mark != "")
 
     def _end(self, tags: tuple[str, ...], scopes: frozenset[str]) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -89,14 +130,21 @@ class Page(HTMLParser):
         if tag in _ENDS:
             self._end(_ENDS[tag], _SCOPES - {"div"})
         up = self.open[-1]
-        names = _names(attrs)
+        role = _values(attrs, "role")
+        main, article = tag == "main" or "main" in role, tag == "article" or "article" in role
         at = len(self.tags)
         self.tags.append(tag)
         self.parents.append(up)
-        self.inside.append(self.inside[up] or tag in ("article", "main"))
+        self.inside.append(self.inside[up] or main or article)
         self.dropped.append(self.dropped[up] or tag not in _HOLDERS and (
-            tag in DROPPED or not DROPPED_NAMES.isdisjoint(names) or _hidden(attrs)
-            or not self.inside[up] and (tag == "header" or not HEADER_NAMES.isdisjoint(names))))
+            tag in DROPPED or _hidden(attrs) or not self.inside[up] and tag == "header"))
+        self.marks.append(_marked(tag, attrs, self.inside[up]))
+        # Articles among replies or related links are items of these lists.
+        self.listed.append(self.listed[up] or self.marks[at] == "list")
+        if main:
+            self.mains.append(at)
+        elif article and not self.listed[at]:
+            self.articles.append(at)
         self.in_link.append(self.in_link[up] or tag == "a")
         self.chars.append(0)
         self.linked.append(0)

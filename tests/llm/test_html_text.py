@@ -37,6 +37,24 @@ def test_layouts_without_end_tags_or_with_telling_names():
         assert main_text(page).split("\n") == ["Mill", PROSE.strip()], page
 
 
+def test_names_that_only_contain_telling_words():
+    story = f"<h1 id='share'>Mill</h1><p>{PROSE}</p>"
+    replies = f"<div id='comments'><article class='comment-body'><p>{PROSE * 3}</p></article></div>"
+    cards = "<div class='more-related-reads'><ul><li><a href=a>Another story</a><li><a href=b>One more</a></ul></div>"
+    for page in (
+        f"<body><div class='content-sidebar-wrap'><main>{story}</main><div class='sidebar'>{PROSE}</div></div>",
+        f"<body><div class='banner'><article>{story}</article></div>{replies}",
+        f"<body><div>{story}</div>{replies}",
+        f"<body><article>{story}{cards}{replies}</article>",
+    ):
+        assert main_text(page).split("\n") == ["Mill", PROSE.strip()], page
+    sections = "".join(f"<section id='{i}'><h2 id='{i}'>{i}</h2><p>About {i}.</p></section>" for i in ("related-work", "social", "cookies"))
+    page = f"<body><article>{story}{sections}<h2 id='social-effects'>Effects</h2><div class='alert'>Mind the gap.</div></article>"
+    assert main_text(page).split("\n") == [
+        "Mill", PROSE.strip(), "related-work", "About related-work.", "social", "About social.", "cookies", "About cookies.",
+        "Effects", "Mind the gap."]
+
+
 def test_odd_pages(spark):
     deep = "<div>" * 3000 + "deep" + "</div>" * 3000
     df = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (3, "plain text &am", "a"), (3, "plain text &am", "a"),
