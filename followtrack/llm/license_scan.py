@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from followtrack.llm.license_texts import NOTICES, TEXTS
+from followtrack.llm.license_texts import EXTENDED, NOTICES, TEXTS
 
 LEAST_DICE = 80  # per cent
 
@@ -28,15 +28,17 @@ def bigrams(read: Column) -> Column:
 
 
 def templates(spark: SparkSession, least: int = LEAST_DICE) -> DataFrame:
-    """(license, template, pairs, size): each template with every size a passage may have.
+    """(license, template, longer, pairs, size): each template with every size a passage may have;
+    ``longer`` is a licence that holds the same text.
     Sizes count repeated pairs too, so that a passage's distinct pairs, which the coefficient
     compares, need to be found only where its length fits."""
-    rows = [(name, text) for source in (NOTICES, TEXTS) for name, texts in source.items() for text in texts]
-    sized = spark.createDataFrame(rows, "license string, template string").withColumn("read", words(F.col("template")))
+    rows = [(name, text, None) for name, texts in NOTICES.items() for text in texts]
+    rows += [(name, text, EXTENDED.get(name)) for name, texts in TEXTS.items() for text in texts]
+    sized = spark.createDataFrame(rows, "license string, template string, longer string").withColumn("read", words(F.col("template")))
     low = F.ceil(F.size("pairs") * least / (200 - least))
     high = F.floor((F.size("read") - 1) * (200 - least) / least)
     return sized.withColumn("pairs", bigrams(F.col("read"))).select(
-        "license", "template", "pairs", F.explode(F.sequence(low.cast("int"), high.cast("int"))).alias("size"))
+        "license", "template", "longer", "pairs", F.explode(F.sequence(low.cast("int"), high.cast("int"))).alias("size"))
 
 
 def licenses(df: DataFrame, known: DataFrame, least: int = LEAST_DICE, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -62,10 +64,15 @@ def licenses(df: DataFrame, known: DataFrame, least: int = LEAST_DICE, id: str =
         .where(200 * F.col("common") >= least * F.col("both"))
         .withColumn("dice", 2 * F.col("common") / F.col("both"))
         # A passage states the licence it is closest to.
-        .groupBy("id", "passage").agg(F.max(F.struct("dice", "license")).alias("closest"))
+        .groupBy("id", "passage").agg(F.max(F.struct("dice", "license", "longer")).alias("closest"))
         .select("id", "passage", "closest.*")
-        .groupBy("id", "license").agg(F.max(F.struct("dice", "passage")).alias("best"))
-        .select(F.col("id").alias(id), "license", "best.dice", "best.passage")
+        .groupBy("id", "license").agg(
+            F.max(F.struct("dice", "passage")).alias("best"),
+            F.when(F.bool_and(F.col("longer").isNotNull()), F.max("longer")).alias("longer"))
+        .groupBy("id").agg(F.collect_list(F.struct("license", "best", "longer")).alias("held"))  # one per licence
+        .select("id", F.explode(F.filter("held", lambda h: ~F.coalesce(
+            F.array_contains("held.license", h["longer"]), F.lit(False)))).alias("h"))
+        .select(F.col("id").alias(id), "h.license", "h.best.dice", "h.best.passage")
     )
 
 
