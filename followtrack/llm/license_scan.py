@@ -1,7 +1,7 @@
 """Licences inside documents, by the Dice coefficient over word bigrams.
 
-A document is read in three grains: sentences and lines, paragraphs (lines up to a blank
-one), and the whole text.  Each passage is compared only with the licence templates whose size lets
+A document is read in four grains: sentences and lines, sentences that may run over several
+lines, paragraphs (lines up to one without letters or digits), and the whole text.  Each passage is compared only with the licence templates whose size lets
 them reach the wanted coefficient.  Everything runs as Spark expressions and joins.
 """
 
@@ -48,9 +48,9 @@ def licenses(df: DataFrame, known: DataFrame, least: int = LEAST_DICE, id: str =
     document, and rows without id keep a NULL id together.
     """
     whole = F.coalesce(F.col(text), F.lit(""))
-    paragraphs = F.split(whole, r"\n\s*\n")
-    passages = F.concat(
-        F.split(whole, r"(?<=[.!?:;])\s+|\n"), F.array(whole), F.when(F.size(paragraphs) > 1, paragraphs).otherwise(F.array()))
+    paragraphs = F.split(whole, r"\n[^\p{L}\p{N}\n]*\n")
+    sentences = F.flatten(F.transform(paragraphs, lambda p: F.split(p, r"(?<=[.!?])\s+")))
+    passages = F.array_distinct(F.concat(F.split(whole, r"(?<=[.!?:;])\s+|\n"), sentences, paragraphs, F.array(whole)))
     limits = known.agg(F.min("size").alias("low"), F.max("size").alias("high")).first()
     return (
         df.select(F.col(id).alias("id"), F.explode(passages).alias("passage"))
