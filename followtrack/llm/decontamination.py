@@ -70,6 +70,15 @@ def _covered() -> Column:
         placed, lambda w: s["at"].between(w["item_at"], w["item_at"] + (WINDOW - 1))))
 
 
+def _stretches() -> Column:
+    """The stretches of a document that a window found at distance ``start`` counts for: all of
+    it, and two overlapping rows of stretches as long as the item.  Each copy of the item, also
+    with some words put in, lies in a stretch without another copy."""
+    length = F.col("n") + (WINDOW - 1)
+    near = [F.floor((2 * F.col("start") + i * length) / (2 * length)) * 2 + i for i in (0, 1)]
+    return F.array(F.lit(None).cast("long"), *near)
+
+
 def leaks(df: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, item_id, coverage, verbatim_slots) for each item of ``benchmark`` (item_id, text)
     that a document of ``df`` holds.
@@ -90,28 +99,40 @@ def leaks(df: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "
         plain.select("id", template(F.col("text")).alias("words"))
         .select("id", F.posexplode(windows(F.col("words"))).alias("at", "hash"))
         .join(_sized(searched), "hash")
-        .groupBy("id", "item_id", "n", "item_at").agg(F.min(F.col("at") - F.col("item_at")).alias("start"))
-        .groupBy("id", "item_id", "n").agg(
+        .select("id", "item_id", "n", "item_at", (F.col("at") - F.col("item_at")).alias("start"))
+        .select("*", F.explode(_stretches()).alias("stretch"))
+        .groupBy("id", "item_id", "n", "stretch", "item_at").agg(F.min("start").alias("start"))
+        .groupBy("id", "item_id", "n", "stretch").agg(
             F.count(F.lit(1)).alias("held"), F.mode("start", True).alias("start"),
             F.collect_list(F.struct("start", "item_at")).alias("windows"))  # one per window of the item
         .where(F.col("held") >= COVERAGE * F.col("n"))
         .join(items.select("item_id", "item_slots"), "item_id")
         .select("id", "item_id", (F.col("held") / F.col("n")).alias("coverage"), _covered().alias("covered"), "start")
-        .select("id", "item_id", "coverage", F.col("covered.value").alias("item_values"),
-                F.transform("covered.at", lambda at: at + F.col("start")).alias("places")).checkpoint()
+        .groupBy("id", "item_id", "start", "covered").agg(F.max("coverage").alias("coverage")).checkpoint()
     )
     # Only items with slots need a second look at the document, for the values in the same places.
-    placed = F.filter(slots(template(F.col("text")), F.col("text")), lambda s: F.array_contains("places", s["at"]))
+    sought = found.where("size(covered) > 0")
+    own = (
+        plain.join(_sized(sought.select("id").distinct()), "id", "left_semi")
+        .select("id", F.xxhash64("text").alias("version"), F.explode(slots(template(F.col("text")), F.col("text"))).alias("own"))
+        .select("id", "version", F.col("own.at").alias("place"), F.col("own.value").alias("own_value"))
+    )
+    pair = F.struct("place", "item_value", "own_value")
     filled = (
-        plain.join(_sized(found.where("size(places) > 0")), "id")
-        .withColumn("own_values", F.transform(placed, lambda s: s["value"]))
-        .where(F.size("own_values") == F.size("item_values"))
-        .where(F.size(F.array_distinct(F.arrays_zip("item_values", "own_values"))) == F.size(F.array_distinct("item_values")))
-        .select("id", "item_id", "coverage", (F.col("item_values") == F.col("own_values")).alias("verbatim_slots"))
-        .dropDuplicates(["id", "item_id"])
+        sought.select("id", "item_id", "start", "coverage", F.size("covered").alias("n_slots"), F.explode("covered").alias("slot"))
+        .select("*", (F.col("slot.at") + F.col("start")).alias("place"), F.col("slot.value").alias("item_value"))
+        .join(own, ["id", "place"])
+        .groupBy("id", "item_id", "start", "coverage", "n_slots", "version").agg(F.collect_set(pair).alias("pairs"))  # one per slot
+        .where(F.size("pairs") == F.col("n_slots"))
+        .where(F.size(F.array_distinct(F.arrays_zip("pairs.item_value", "pairs.own_value")))
+               == F.size(F.array_distinct("pairs.item_value")))
+        .select("id", "item_id", "coverage", F.forall("pairs", lambda p: p["item_value"] == p["own_value"]).alias("verbatim_slots"))
+    )
+    return (
+        found.where("size(covered) = 0").select("id", "item_id", "coverage", F.lit(True).alias("verbatim_slots")).union(filled)
+        .groupBy("id", "item_id").agg(F.max("coverage").alias("coverage"), F.bool_or("verbatim_slots").alias("verbatim_slots"))
+        .withColumnRenamed("id", id)
     )
-    return found.where("size(places) = 0").select("id", "item_id", "coverage", F.lit(True).alias("verbatim_slots")).union(
-        filled).withColumnRenamed("id", id)
 
 
 def document_leaks(spark: SparkSession, root: str) -> DataFrame:

@@ -37,6 +37,18 @@ def test_slots_keep_their_places(spark):
     assert {r.doc_id: r.verbatim_slots for r in leaks(docs, items).collect()} == {1: True, 2: True, 3: True}
 
 
+def test_every_copy_in_a_document_counts(spark):
+    # Made-up exercises: the first ones have values that don't fit the question.
+    long = "On the long way home from the market near the old stone bridge, y" + QUESTION[1:]
+    items = spark.createDataFrame([(1, QUESTION), (2, long)], "item_id long, text string")
+    other = QUESTION.replace("gave Mary 3", "gave Mary 9")
+    docs = spark.createDataFrame([
+        (1, f"{other} {other} {QUESTION} {other}"), (2, f"{other} {other}"),
+        (3, f"{long.replace('gave Mary 3', 'gave Mary 9')} {long.replace('so how', 'so tell me how')}"),
+    ], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id): r.verbatim_slots for r in leaks(docs, items).collect()} == {(1, 1): True, (3, 2): True}
+
+
 def test_documents_that_hold_an_item(spark, data_dir):
     root = str(data_dir / "sf0.01")
     items = spark.read.parquet(f"{root}/benchmark.parquet").collect()
