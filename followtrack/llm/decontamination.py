@@ -4,7 +4,8 @@ Texts become templates: numbers, names and units turn into typed placeholders, c
 punctuation go.  Windows of five template words are hashed and joined with those of the
 benchmark.  A document leaks an item if it holds at least 80 % of the item's windows and its
 values fill the item's slots consistently: the same value in the item is the same value in
-the document.  Everything runs as Spark expressions, joins and combinable aggregates.
+the document.  Names are told by their capitals, so windows of the plain lower-case words are
+compared too: a document that holds 80 % of these leaks the item in whatever case.  Everything runs as Spark expressions, joins and combinable aggregates.
 """
 
 from __future__ import annotations
@@ -38,6 +39,11 @@ def template(text: Column) -> Column:
     return F.array_remove(words, "")
 
 
+def plain_words(text: Column) -> Column:
+    """Lower-case words and numbers of ``text`` as they are; none for NULL."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
+
+
 def slot_values(text: Column) -> Column:
     """The values behind the placeholders of ``template``, in order."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SLOTS), F.lit(0))
@@ -79,12 +85,33 @@ def _stretches() -> Column:
     return F.array(F.lit(None).cast("long"), *near)
 
 
+def _word_for_word(plain: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Items of which documents hold enough windows of plain words in one place, in any case."""
+    known = (
+        benchmark.where("item_id is not null").dropDuplicates(["item_id"])
+        .select("item_id", plain_words(F.col("text")).alias("words"))
+        .select("item_id", windows(F.col("words")).alias("hashes"))
+        .select("item_id", F.size("hashes").alias("n"), F.posexplode("hashes").alias("item_at", "hash")).checkpoint()
+    )
+    return (
+        plain.select("id", plain_words(F.col("text")).alias("words"))
+        .select("id", F.posexplode(windows(F.col("words"))).alias("at", "hash"))
+        .join(_sized(known), "hash")
+        .select("id", "item_id", "n", "item_at", (F.col("at") - F.col("item_at")).alias("start"))
+        .select("id", "item_id", "n", "item_at", F.explode(F.slice(_stretches(), 2, 2)).alias("stretch")).distinct()
+        .groupBy("id", "item_id", "n", "stretch").agg(F.count(F.lit(1)).alias("held"))
+        .where(F.col("held") >= COVERAGE * F.col("n"))
+        .select("id", "item_id", (F.col("held") / F.col("n")).alias("coverage"), (F.col("held") == F.col("n")).alias("verbatim_slots"))
+    )
+
+
 def leaks(df: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, item_id, coverage, verbatim_slots) for each item of ``benchmark`` (item_id, text)
     that a document of ``df`` holds.
 
-    verbatim_slots tells whether all values equal the item's own.  Names are told by their
-    capitals, so a passage in other case may not match.  Rows without id, and texts that are NULL or without words, leak nothing; rows that repeat an id count as one document.
+    verbatim_slots tells whether all values equal the item's own; where names are in another case,
+    only a whole copy tells.  Rows without id, and texts that are NULL or without words, leak
+    nothing; rows that repeat an id count as one document.
     """
     checkpoint_root(df.sparkSession)
     plain = df.select(F.col(id).alias("id"), F.col(text).alias("text")).where("id is not null")
@@ -129,7 +156,8 @@ def leaks(df: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "
         .select("id", "item_id", "coverage", F.forall("pairs", lambda p: p["item_value"] == p["own_value"]).alias("verbatim_slots"))
     )
     return (
-        found.where("size(covered) = 0").select("id", "item_id", "coverage", F.lit(True).alias("verbatim_slots")).union(filled)
+        found.where("size(covered) = 0").select("id", "item_id", "coverage", F.lit(True).alias("verbatim_slots"))
+        .union(filled).union(_word_for_word(plain, benchmark))
         .groupBy("id", "item_id").agg(F.max("coverage").alias("coverage"), F.bool_or("verbatim_slots").alias("verbatim_slots"))
         .withColumnRenamed("id", id)
     )

@@ -49,6 +49,18 @@ def test_every_copy_in_a_document_counts(spark):
     assert {(r.doc_id, r.item_id): r.verbatim_slots for r in leaks(docs, items).collect()} == {(1, 1): True, (3, 2): True}
 
 
+def test_names_in_any_case(spark):
+    # Made-up question with a name in its middle.
+    question = "what did the old captain tell his crew when Ahab came on deck before the storm and asked them to look for whales"
+    items = spark.createDataFrame([(1, question), (2, QUESTION)], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, f"so {question.lower()} again"), (2, question.upper()), (3, f"some words, {QUESTION.lower()}"),
+        (4, "what did the old captain tell his crew"),
+    ], "doc_id long, text string")
+    got = {(r.doc_id, r.item_id): r.verbatim_slots for r in leaks(docs, items).collect()}
+    assert got == {(1, 1): True, (2, 1): True, (3, 2): True}
+
+
 def test_documents_that_hold_an_item(spark, data_dir):
     root = str(data_dir / "sf0.01")
     items = spark.read.parquet(f"{root}/benchmark.parquet").collect()
