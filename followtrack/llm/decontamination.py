@@ -5,7 +5,9 @@ punctuation go.  Windows of five template words are hashed and joined with those
 benchmark.  A document leaks an item if it holds at least 80 % of the item's windows and its
 values fill the item's slots consistently: the same value in the item is the same value in
 the document.  Names are told by their capitals, so windows of the plain lower-case words are
-compared too: a document that holds 80 % of these leaks the item in whatever case.  Everything runs as Spark expressions, joins and combinable aggregates.
+compared too: a document that holds 80 % of these, and every number and name of the item among
+them, leaks the item in whatever case.  Everything runs as Spark expressions, joins and
+combinable aggregates.
 """
 
 from __future__ import annotations
@@ -24,9 +26,12 @@ UNITS = (
     "miles?|feet|foot|inch|inches|meters?|metres?|litres?|liters?|grams?|pounds?|dollars?|euros?|cents?|percent"
 )
 _NUMBER, _UNIT, _NAME = "\ue000", "\ue001", "\ue002"  # private-use characters
-_VALUE = r"\d+(?:[.,:/]\d+)*"
+# Possessive repetition keeps no state per word or number, and a value starts only where its
+# first number does, so that runs may have any length.
+_VALUE = r"(?<!\d)(?<!\d[.,:/])\d++(?:[.,:/]\d++)*+"
 # A name is a run of capitalised words inside a sentence.
-_NAMES = r"(?<=[\p{Ll}\p{N},;:] )\p{Lu}[\p{L}'’-]*(?: \p{Lu}[\p{L}'’-]*)*"
+_INSIDE = r"(?<=[\p{Ll}\p{N},;:] )"
+_NAMES = rf"{_INSIDE}\p{{Lu}}[\p{{L}}'’-]*+(?: \p{{Lu}}[\p{{L}}'’-]*+)*+"
 _SLOTS = rf"{_VALUE}|{_NAMES}|(?<=\d ?)(?:{UNITS})\b"
 
 
@@ -44,6 +49,13 @@ def plain_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
+def fixed_words(text: Column) -> Column:
+    """Places among ``plain_words`` of the numbers and of the words of names."""
+    marked = F.regexp_replace(F.coalesce(text, F.lit("")), rf"{_INSIDE}(?=\p{{Lu}})", _NAME)
+    words = F.array_remove(F.split(marked, rf"[^\p{{L}}\p{{M}}\p{{N}}{_NAME}]+"), "")
+    return F.array_compact(F.transform(words, lambda w, i: F.when(w.rlike(rf"{_NAME}|\p{{N}}"), i)))
+
+
 def slot_values(text: Column) -> Column:
     """The values behind the placeholders of ``template``, in order."""
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_SLOTS), F.lit(0))
@@ -86,21 +98,25 @@ def _stretches() -> Column:
 
 
 def _word_for_word(plain: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Items of which documents hold enough windows of plain words in one place, in any case."""
-    known = (
+    """Items of which documents hold enough windows of plain words in one place, in any case,
+    with every number and name among them."""
+    read = (
         benchmark.where("item_id is not null").dropDuplicates(["item_id"])
-        .select("item_id", plain_words(F.col("text")).alias("words"))
-        .select("item_id", windows(F.col("words")).alias("hashes"))
-        .select("item_id", F.size("hashes").alias("n"), F.posexplode("hashes").alias("item_at", "hash")).checkpoint()
+        .select("item_id", plain_words(F.col("text")).alias("words"), fixed_words(F.col("text")).alias("fixed"))
+        .select("item_id", "fixed", windows(F.col("words")).alias("hashes")).checkpoint()
     )
+    known = read.select("item_id", F.size("hashes").alias("n"), F.posexplode("hashes").alias("item_at", "hash")).checkpoint()
+    kept = F.forall("fixed", lambda at: F.exists("places", lambda w: at.between(w, w + (WINDOW - 1))))
     return (
         plain.select("id", plain_words(F.col("text")).alias("words"))
         .select("id", F.posexplode(windows(F.col("words"))).alias("at", "hash"))
         .join(_sized(known), "hash")
         .select("id", "item_id", "n", "item_at", (F.col("at") - F.col("item_at")).alias("start"))
         .select("id", "item_id", "n", "item_at", F.explode(F.slice(_stretches(), 2, 2)).alias("stretch")).distinct()
-        .groupBy("id", "item_id", "n", "stretch").agg(F.count(F.lit(1)).alias("held"))
+        .groupBy("id", "item_id", "n", "stretch").agg(
+            F.count(F.lit(1)).alias("held"), F.collect_list("item_at").alias("places"))  # one per window of the item
         .where(F.col("held") >= COVERAGE * F.col("n"))
+        .join(read.select("item_id", "fixed"), "item_id").where(kept)
         .select("id", "item_id", (F.col("held") / F.col("n")).alias("coverage"), (F.col("held") == F.col("n")).alias("verbatim_slots"))
     )
 
@@ -121,7 +137,14 @@ def leaks(df: DataFrame, benchmark: DataFrame, id: str = "doc_id", text: str = "
         .withColumn("item_slots", slots(F.col("item_words"), F.col("text")))
         .withColumn("hashes", windows(F.col("item_words"))).drop("text").where("size(hashes) > 0").checkpoint()
     )
-    searched = items.select("item_id", F.size("hashes").alias("n"), F.posexplode("hashes").alias("item_at", "hash")).checkpoint()
+    # A window of placeholders only would meet every table of numbers.
+    telling = F.transform(F.sequence(F.lit(1), F.size("hashes")), lambda i: F.when(F.exists(
+        F.slice("item_words", i, WINDOW), lambda w: ~w.isin(_NUMBER, _UNIT, _NAME)), F.get("hashes", i - 1)))
+    searched = (
+        items.select("item_id", telling.alias("hashes"))
+        .select("item_id", F.size(F.array_compact("hashes")).alias("n"), F.posexplode("hashes").alias("item_at", "hash"))
+        .where("hash is not null").checkpoint()
+    )
     found = (
         plain.select("id", template(F.col("text")).alias("words"))
         .select("id", F.posexplode(windows(F.col("words"))).alias("at", "hash"))

@@ -61,6 +61,27 @@ def test_names_in_any_case(spark):
     assert got == {(1, 1): True, (2, 1): True, (3, 2): True}
 
 
+def test_runs_of_any_length(spark):
+    # Made-up texts: long runs of capitalised words, of joined numbers and of separate ones.
+    items = spark.createDataFrame([(1, QUESTION), (2, "1 2 3 4 5 6 7 8")], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, "see Mary " + "Bob Hill " * 50_000 + QUESTION), (2, "so " + "12," * 100_000 + "5 " + QUESTION),
+        (3, "so " + "12 " * 100_000 + "5 " + QUESTION), (4, "9 8 7 6 5 4 3 2 1"),
+    ], "doc_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaks(docs, items).collect()} == {(1, 1), (2, 1), (3, 1)}
+
+
+def test_other_values_in_a_long_question(spark):
+    # Made-up question of 36 words: one value that doesn't fit changes few of its windows.
+    question = "On the long way home from the market near the old stone bridge, y" + QUESTION[1:]
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    docs = spark.createDataFrame([
+        (1, question.replace("gave Mary 3", "gave Mary 9")), (2, question.lower()),
+        (3, question.lower().replace("did tom hill", "did old bob")),
+    ], "doc_id long, text string")
+    assert {r.doc_id for r in leaks(docs, items).collect()} == {2}
+
+
 def test_documents_that_hold_an_item(spark, data_dir):
     root = str(data_dir / "sf0.01")
     items = spark.read.parquet(f"{root}/benchmark.parquet").collect()
