@@ -17,7 +17,9 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,10 +35,9 @@ END = 2  # closes every document
 SEGMENT, BLOCK, LANES = 1 << 22, 1 << 16, 256  # ids of a segment (at least one document), of a block, at a time
 BITS = 20  # frequencies of a table add up to 2 ** BITS
 LOW = np.uint64(1 << 31)  # states stay at or above it; 32 bits move at a time
-CACHED = 250_000  # encoded words that a worker remembers
-# A blank between two other characters always starts a new word of the tokenizer.
+CACHED = 1_000_000  # encoded words that a worker remembers
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-_ODD_BLANK = re.compile(r"\s | \s|^ | $")
+_MARKED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~\n].*)\Z", re.DOTALL)  # letters, then another sign
 _CHECKPOINT = "array<struct<byte: long, tokens: long, crc32: long>>"
 
 
@@ -125,7 +126,10 @@ def unpack(row: dict) -> np.ndarray:
 
 
 class WordCache:
-    """Encodes texts with a tokenizer, each different word once as long as it is remembered."""
+    """Encodes texts with a tokenizer, each different word once as long as it is remembered.
+
+    A blank between two other characters always starts a new word of the tokenizer, and so does a
+    mark behind letters."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a worker per core
@@ -133,20 +137,39 @@ class WordCache:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-        self.words: dict[str, bytes] = {}
+        self.parts: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}  # by word without the blank before it
+
+    @classmethod
+    @lru_cache(maxsize=1)
+    def shared(cls, path: str) -> WordCache:
+        """One cache for all tasks of a Python worker."""
+        return cls(path)
+
+    def _encoded(self, texts: set[str]) -> dict[str, bytes]:
+        """Ids of ``texts``, of which each may follow anything."""
+        new = list(texts - self.parts.keys())
+        for text, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            self.parts[text] = array("I", found.ids).tobytes()
+        return self.parts
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed unsigned 32-bit ids of each text."""
-        cut = [t.split(" ") if not _ODD_BLANK.search(t) else
-               [p[i > 0 :] for i, p in enumerate(_CUT.split(t))] for t in texts]
-        if len(self.words) > CACHED:
-            self.words.clear()
-        new = list(set().union(*(c[1:] for c in cut)) - self.words.keys())
-        starts = [c[0] for c in cut]
-        found = self.tokenizer.encode_batch_fast([*(f" {w}" for w in new), *starts], add_special_tokens=False)
-        packed = [np.array(e.ids, np.uint32).tobytes() for e in found]
-        self.words.update(zip(new, packed))
-        return [b"".join([first, *map(self.words.__getitem__, c[1:])]) for first, c in zip(packed[len(new) :], cut)]
+        for known in (self.words, self.parts):
+            if len(known) > CACHED:
+                known.clear()
+        cut = [t.split(" ") for t in texts]
+        new = set().union(*(c[1:] for c in cut)) - self.words.keys()
+        # Words beside further white space belong together with it: such texts are cut less finely.
+        odd = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
+        loose = {i: _CUT.split(texts[i]) for i, c in enumerate(cut)
+                 if len(c) > 1 and (c[0][-1:].isspace() or odd and not odd.isdisjoint(c[1:]))}
+        split = {w: (f" {m[1]}", m[2]) if (m := _MARKED.match(w)) else (f" {w}",) for w in new - odd}
+        parts = self._encoded(set().union(*split.values(), *loose.values(), (c[0] for c in cut)))
+        self.words.update((w, b"".join([parts[p] for p in ps])) for w, ps in split.items())
+        word = self.words.__getitem__
+        return [b"".join(map(parts.__getitem__, loose[i]) if i in loose else [parts[c[0]], *map(word, c[1:])])
+                for i, c in enumerate(cut)]
 
 
 def write_tokens(df: DataFrame, folder: str, tokenizer: str, id: str = "doc_id", text: str = "text", end: int = END) -> None:
@@ -165,7 +188,7 @@ def write_tokens(df: DataFrame, folder: str, tokenizer: str, id: str = "doc_id",
         *StructType.fromDDL(f"checkpoints {_CHECKPOINT}").fields, StructField("payload", BinaryType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, part, seq, first = WordCache(tokenizer), TaskContext.get().partitionId(), 0, 0
+        words, part, seq, first = WordCache.shared(tokenizer), TaskContext.get().partitionId(), 0, 0
         close, names, held, size = np.uint32(end).tobytes(), [], [], 0
 
         def segment() -> pa.RecordBatch:
