@@ -15,13 +15,13 @@ import argparse
 import inspect
 import sys
 
-from followtrack.plans import registry_jobs, reports, storage_jobs, sweep_jobs
+from followtrack.plans import registry_jobs, replay_jobs, reports, storage_jobs, sweep_jobs
 from followtrack.session import build_session
 
 
 def _jobs():
     found = {}
-    for module in (reports, registry_jobs, storage_jobs, sweep_jobs):
+    for module in (reports, registry_jobs, replay_jobs, storage_jobs, sweep_jobs):
         for name in dir(module):
             fn = getattr(module, name)
             if name.startswith("_") or getattr(fn, "__module__", "") != module.__name__:

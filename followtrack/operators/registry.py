@@ -130,6 +130,12 @@ def flatten_account_lists(submissions: DataFrame) -> tuple[DataFrame, DataFrame]
     return entries, documents.drop("items")
 
 
+def rejection() -> Column:
+    """Why an entry of a valid list is rejected; NULL if it isn't."""
+    return F.when(F.length("username") > schemas.USERNAME_MAX, F.lit("username_too_long")).when(
+        F.length("status") > schemas.STATUS_MAX, F.lit("status_too_long"))
+
+
 def upsert_accounts(
     accounts: DataFrame,
     entries: DataFrame,
@@ -151,11 +157,7 @@ def upsert_accounts(
         base = accounts.select(F.coalesce(F.max("id"), F.lit(0)) + 1).scalar()
     else:
         base = F.lit(int(next_id))
-    checked = entries.withColumn(
-        "reason",
-        F.when(F.length("username") > schemas.USERNAME_MAX, F.lit("username_too_long"))
-        .when(F.length("status") > schemas.STATUS_MAX, F.lit("status_too_long")),
-    )
+    checked = entries.withColumn("reason", rejection())
     valid = checked.where(F.col("reason").isNull())
     per_name = valid.groupBy("username").agg(
         F.min("seq").alias("first_seq"), F.max_by("status", "seq").alias("last_status")

@@ -9,7 +9,7 @@ last row of a block also opens the next one, where the first row finds it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from followtrack.operators.ordering import join_null_safe, with_position
@@ -74,3 +74,35 @@ def with_next_position_value(df: DataFrame, keys: list[str], cols: list[str], pr
         *[F.col(c).alias(f"{prefix}{c}") for c in cols],
     )
     return join_null_safe(df, nxt, [*keys, "seq_pos"], "left")
+
+
+def running_totals(
+    df: DataFrame,
+    keys: list[str],
+    order: list[str],
+    sums: dict[str, Column],
+    *,
+    nulls_last: bool = True,
+    segment_rows: int = DEFAULT_SEGMENT_ROWS,
+) -> DataFrame:
+    """Add a running total per entry of ``sums``: over the rows of the same key up to this one.
+
+    ``order`` is as in :func:`with_previous`.  Each block adds up its own rows; what a key had
+    before the block comes from a table with one row per block.
+    """
+    rows = in_blocks(df, keys, order, nulls_last=nulls_last, segment_rows=segment_rows).where("_sq_own")
+    within = Window.partitionBy("_sq_block", *keys).orderBy("_sq_pos").rowsBetween(Window.unboundedPreceding, 0)
+    key = F.struct(*keys)
+    totals = rows.withColumns({name: F.sum(value).over(within) for name, value in sums.items()})
+    ends = totals.groupBy("_sq_block").agg(F.max_by(F.struct(key.alias("key"), *sums), "_sq_pos").alias("_sq_end"))
+    so_far = Window.partitionBy("_sq_end.key").orderBy("_sq_block").rowsBetween(Window.unboundedPreceding, 0)
+    carried = ends.select("_sq_block", F.struct(
+        F.col("_sq_end.key").alias("key"), *[F.sum(f"_sq_end.{name}").over(so_far).alias(name) for name in sums]).alias("_sq_end"))
+    before = carried.select("_sq_block", F.lag("_sq_end").over(Window.orderBy("_sq_block")).alias("_sq_before"))
+    goes_on = F.col("_sq_before.key").eqNullSafe(key)
+    return (
+        totals.join(F.broadcast(before), "_sq_block")
+        .withColumns({name: F.when(goes_on, F.coalesce(F.col(name) + F.col(f"_sq_before.{name}"), name, f"_sq_before.{name}"))
+                      .otherwise(F.col(name)) for name in sums})
+        .drop("_sq_pos", "_sq_block", "_sq_own", "_sq_before")
+    )

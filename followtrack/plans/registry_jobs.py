@@ -26,7 +26,10 @@ def _upsert(spark: SparkSession, root: str, now=None, next_id=None, lists: str |
     entries, documents = registry.flatten_account_lists(submitted)
     # The run happens when the last list has arrived.
     when = now if now is not None else submitted.select(F.max("submitted_at")).scalar()
-    return registry.upsert_accounts(Tables(spark, root).accounts(), entries, documents, when, next_id)
+    t = Tables(spark, root)
+    if next_id is None and t.state:
+        next_id = t.last_id("accounts") + 1
+    return registry.upsert_accounts(t.accounts(), entries, documents, when, next_id)
 
 
 def account_list_flatten(spark: SparkSession, root: str, lists: str | None = None) -> DataFrame:
@@ -71,6 +74,8 @@ def account_delete_cascade(spark: SparkSession, root: str) -> DataFrame:
     reg, hist, report = _delete(spark, root)
     t, out = Tables(spark, root), run_folder(spark, "account_delete_cascade")
     write_table(report, f"{out}/delete_report")
+    for name in ("accounts", "profile_snapshots"):
+        t.keep_last_id(name)
     written = write_table(reg, t.next_path("accounts") if t.state else f"{out}/accounts")
     write_table(hist, t.next_path("profile_snapshots") if t.state else f"{out}/profile_snapshots")
     return spark.read.schema(schemas.ACCOUNTS).parquet(written)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from followtrack import schemas
@@ -24,19 +25,23 @@ class Tables:
 
     With a state folder (setting ``spark.followtrack.state``), the registry and the history
     are those that earlier jobs left there: the newest complete version of each, or else the
-    table under the root, and for the history also the batches appended since.
+    table under the root, and for the history also the batches appended since.  ``state`` names
+    another state folder, and ``versions`` holds tables at older versions.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, state: str | None = None, versions: dict[str, int] | None = None):
         self.spark = spark
         self.root = root
-        self.state = state_folder(spark)
+        self.state = state or state_folder(spark)
+        self.versions = versions or {}
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, table_path(self.root, name), schemas.TABLES[name])
 
     def version(self, name: str) -> int:
         """Number of the newest version in the state folder; 0 for the table under the root."""
+        if name in self.versions:
+            return self.versions[name]
         return (newest_version(self.spark, f"{self.state}/{name}") or 0) if self.state else 0
 
     def next_path(self, name: str) -> str:
@@ -65,6 +70,22 @@ class Tables:
             appended = appended.where(appended.batch_id != without_batch)
         return history.unionByName(appended.select(*history.columns))
 
+    def last_id(self, name: str) -> int:
+        """The largest id that a row of the registry or the history ever had, removed rows included."""
+        rows = self.snapshots() if name == "profile_snapshots" else self.current(name)
+        largest = rows.agg(F.max("id")).first()[0] or 0
+        kept = f"{self.state}/last_ids/{name}"
+        n = newest_version(self.spark, kept) if self.state else None
+        return largest if n is None else max(largest, self.spark.read.parquet(f"{kept}/version={n}").first()[0])
+
+    def keep_last_id(self, name: str, used: int = 0) -> None:
+        """Remember ``last_id``, or ``used`` if that is larger, in the state folder; jobs call it
+        before they remove rows."""
+        if self.state:
+            kept = f"{self.state}/last_ids/{name}"
+            self.spark.createDataFrame([(max(used, self.last_id(name)),)], "last_id long").write.mode("overwrite").parquet(
+                f"{kept}/version={(newest_version(self.spark, kept) or 0) + 1}")
+
     def responses(self) -> DataFrame:
         return self.read("fetch_responses")
 
