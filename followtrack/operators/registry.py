@@ -218,6 +218,26 @@ def upsert_accounts(
     return registry, outcomes, summary
 
 
+def replies(outcomes: DataFrame, summary: DataFrame) -> DataFrame:
+    """The service's reply to each submitted list: its message, the usernames it ``added`` and the
+    ``skipped`` ones with a reason, in list order.  Invalid documents get NULLs."""
+    entry = F.struct("position", "username", "outcome", "reason")
+    listed = outcomes.where("position is not null").groupBy("submission_id").agg(F.array_sort(F.collect_list(entry)).alias("entries"))
+    reason = lambda e: F.coalesce(e["reason"], F.lit("Account already exists, status updated"))
+    entries = F.coalesce("entries", F.array().cast(listed.schema["entries"].dataType))
+    of = lambda column: F.when(F.col("valid"), column)
+    return summary.join(listed, "submission_id", "left").withColumn("entries", entries).select(
+        "submission_id", "valid", "message",
+        of(F.transform(F.filter("entries", lambda e: e["outcome"] == "added"), lambda e: e["username"])).alias("added"),
+        of(F.transform(F.filter("entries", lambda e: e["outcome"] != "added"),
+                       lambda e: F.struct(e["username"].alias("username"), reason(e).alias("reason")))).alias("skipped"))
+
+
+def erased_names(registry: DataFrame, report: DataFrame) -> DataFrame:
+    """Usernames (one row each) of which deletions removed an account and left none in ``registry``."""
+    return report.where("outcome = 'deleted'").select("username").distinct().join(registry, "username", "left_anti")
+
+
 def delete_accounts(
     accounts: DataFrame, snapshots: DataFrame, requests: DataFrame
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

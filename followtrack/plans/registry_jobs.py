@@ -52,6 +52,16 @@ def account_upsert(spark: SparkSession, root: str, now=None, next_id=None, lists
     return spark.read.schema(schemas.ACCOUNTS).parquet(written)
 
 
+def account_files_submit(spark: SparkSession, root: str, lists: str) -> DataFrame:
+    """Submit the account lists in the folder ``lists``, one JSON file each, and return the reply to
+    each file; writes the next registry."""
+    reg, outcomes, summary = _upsert(spark, root, lists=lists)
+    t, out = Tables(spark, root), run_folder(spark, "account_files_submit")
+    answers = write_table(registry.replies(outcomes, summary), f"{out}/replies")
+    write_table(reg, t.next_path("accounts") if t.state else f"{out}/accounts")
+    return spark.read.parquet(answers)
+
+
 def upsert_outcomes(spark: SparkSession, root: str, lists: str | None = None) -> DataFrame:
     """Each submitted entry as added, updated or rejected, as the ordered upsert decides."""
     return _upsert(spark, root, lists=lists)[1]
@@ -84,3 +94,18 @@ def account_delete_cascade(spark: SparkSession, root: str) -> DataFrame:
 def delete_report(spark: SparkSession, root: str) -> DataFrame:
     """Per delete request: removed or not, which account, and how much history went with it."""
     return _delete(spark, root)[2]
+
+
+def landing_purge(spark: SparkSession, root: str) -> DataFrame:
+    """Erase the landed responses of names that the delete requests leave without an account.
+
+    Writes the remaining landing, every row as it was, and the number of erased rows per name.
+    Run it before the deletions change the registry in a state folder."""
+    t, out = Tables(spark, root), run_folder(spark, "landing_purge")
+    reg, _, report = _delete(spark, root)
+    erased = spark.read.parquet(write_table(registry.erased_names(reg, report), f"{out}/erased_names"))
+    counts = t.responses().join(erased, "username", "left_semi").groupBy("username").agg(F.count(F.lit(1)).alias("n_erased"))
+    write_table(counts, f"{out}/erased_rows")
+    # The names are few beside the responses; they are broadcast if their measured size allows.
+    kept = t.responses().join(erased, "username", "left_anti").select(*t.responses().columns)
+    return spark.read.schema(schemas.RESPONSES).parquet(write_table(kept, f"{out}/fetch_responses"))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from followtrack.operators import collector, history, registry, sweep, trends
+from followtrack.operators import activity, collector, history, registry, sweep, trends
 from followtrack.session import use_profile_semantics
 from followtrack.sources.tables import Tables
 
@@ -357,3 +357,23 @@ def profile_change_counts(spark: SparkSession, root: str) -> DataFrame:
     biography and picture changed (as in profile_attribute_changes), and the latest known
     time of a change (NULL when none has a time)."""
     return history.profile_change_counts(Tables(spark, root).snapshots())
+
+
+# Day by day -----------------------------------------------------------------------------
+
+def daily_total_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Total followers of all active accounts on every date, and where the change came from."""
+    t = Tables(spark, root)
+    return activity.daily_total_reach(t.accounts(), t.snapshots())
+
+
+def account_activity_calendar(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each active account was observed, fetched in vain or not fetched on each date."""
+    t, parsed = _parsed(spark, root)
+    return activity.account_activity_calendar(t.accounts(), t.snapshots(), t.responses(), parsed)
+
+
+def forecast_backtest(spark: SparkSession, root: str, horizon_days: int = 7) -> DataFrame:
+    """How far off the forecast would have been each day, beside keeping the last known count."""
+    t = Tables(spark, root)
+    return activity.forecast_backtest(t.accounts(), t.snapshots(), horizon_days)
