@@ -48,6 +48,18 @@ def read_response_stream(spark: SparkSession, path: str, fmt: str = "parquet",
     return reader.load(path)
 
 
+def fitting_line(lines: DataFrame, text: str) -> DataFrame:
+    """The response in each JSON line of column ``text``, with ``rejected_line`` NULL.  A line that
+    doesn't fit the schema or lacks a required value has only its text in ``rejected_line``."""
+    names = [f.name for f in schemas.RESPONSES.fields]
+    read = lines.select(text, F.from_json(text, _with_corrupt(schemas.RESPONSES), {"columnNameOfCorruptRecord": _CORRUPT}).alias("r"))
+    fits = F.col(f"r.{_CORRUPT}").isNull()
+    for c in REQUIRED:
+        fits = fits & F.col(f"r.{c}").isNotNull()
+    fits = F.coalesce(fits, F.lit(False))
+    return read.select(*[F.when(fits, F.col(f"r.{c}")).alias(c) for c in names], F.when(~fits, F.col(text)).alias("rejected_line"))
+
+
 def split_landing(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(fitting rows, one per request_id; quarantined rows with a reason).
 
