@@ -1,12 +1,16 @@
 """Licences inside documents, by the Dice coefficient over word bigrams.
 
 A document is read in four grains: sentences and lines, sentences that may run over several
-lines, paragraphs (lines up to one without letters or digits), and the whole text.  Each passage is compared only with the licence templates whose size lets
-them reach the wanted coefficient.  Everything runs as Spark expressions and joins.
+lines, paragraphs (lines up to one without letters or digits), and the whole text.  Each passage
+is compared only with the licence templates whose size lets them reach the wanted coefficient, and
+must agree with them on the words that tell licences apart.  Everything runs as Spark expressions
+and joins.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,12 @@ from followtrack.llm.license_texts import EXTENDED, NOTICES, TEXTS
 LEAST_DICE = 80  # per cent
 
 
+# Words that change what a notice says, however alike the rest is.
+DECIDING = ("nd", "nc", "sa", "lesser", "affero", "not", "never", "isn")
+_SHORT = {r"noderiv\w*": "nd", "noncommercial": "nc", "sharealike": "sa"}
+_VERSION = r"\b(?:version|licen[cs]e|attribution|by|sa|nc|nd|cc0|gpl|v) v?(\d{1,2}(?: \d{1,2}\b)?)"
+
+
 def words(text: Column) -> Column:
     """Lower-case words of the normalised text."""
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
@@ -27,6 +37,30 @@ def bigrams(read: Column) -> Column:
         lambda a, b: F.xxhash64(a, b)))
 
 
+def deciding(text: Column) -> Column:
+    """The versions, kinds and negations that ``text`` names, in order."""
+    read = F.array_join(words(text), " ")
+    for long, short in _SHORT.items():
+        read = F.regexp_replace(read, rf"\b{long}\b", short)
+    versions = F.transform(F.regexp_extract_all(read, F.lit(_VERSION), F.lit(1)), lambda v: F.regexp_replace(v, " 0$", ""))
+    clauses = F.regexp_extract_all(read, F.lit(r"\b\d clause"), F.lit(0))
+    return F.array_sort(F.array_distinct(F.concat(versions, clauses, F.filter(F.split(read, " "), lambda w: w.isin(*DECIDING)))))
+
+
+def telling_words(least: int = LEAST_DICE) -> list[str]:
+    """Words of which every close enough passage has one: a passage holds at least
+    least / (200 - least) of a template's pairs, and fewer pairs than that are without these words."""
+    found: set[str] = set()
+    for text in [t for texts in (*NOTICES.values(), *TEXTS.values()) for t in texts]:
+        read = re.findall(r"[^\W_]+", text.lower())
+        pairs = set(zip(read, read[1:]))
+        for word in sorted(set(read), key=lambda w: (-len(w), w)):
+            if sum(found.isdisjoint(p) for p in pairs) * (200 - least) < least * len(pairs):
+                break
+            found.add(word)
+    return sorted(found)
+
+
 def templates(spark: SparkSession, least: int = LEAST_DICE) -> DataFrame:
     """(license, template, longer, pairs, size): each template with every size a passage may have;
     ``longer`` is a licence that holds the same text.
@@ -51,9 +85,10 @@ def licenses(df: DataFrame, known: DataFrame, least: int = LEAST_DICE, id: str =
     paragraphs = F.split(whole, r"\n[^\p{L}\p{N}\n]*\n")
     sentences = F.flatten(F.transform(paragraphs, lambda p: F.split(p, r"(?<=[.!?])\s+")))
     passages = F.array_distinct(F.concat(F.split(whole, r"(?<=[.!?:;])\s+|\n"), sentences, paragraphs, F.array(whole)))
+    may_state = F.exists(words(whole), lambda w: w.isin(telling_words(least)))
     limits = known.agg(F.min("size").alias("low"), F.max("size").alias("high")).first()
     return (
-        df.select(F.col(id).alias("id"), F.explode(passages).alias("passage"))
+        df.where(may_state).select(F.col(id).alias("id"), F.explode(passages).alias("passage"))
         .withColumn("read", words(F.col("passage")))
         .withColumn("size", F.size("read") - 1)
         .where(F.col("size").between(limits.low, limits.high))
@@ -62,6 +97,7 @@ def licenses(df: DataFrame, known: DataFrame, least: int = LEAST_DICE, id: str =
         .withColumn("common", F.size(F.array_intersect("own", "pairs")))
         .withColumn("both", F.size("own") + F.size("pairs"))
         .where(200 * F.col("common") >= least * F.col("both"))
+        .where(deciding(F.col("passage")) == deciding(F.col("template")))
         .withColumn("dice", 2 * F.col("common") / F.col("both"))
         # A passage states the licence it is closest to.
         .groupBy("id", "passage").agg(F.max(F.struct("dice", "license", "longer")).alias("closest"))

@@ -3,7 +3,17 @@
 The long licences are told by their notices and by their most quoted paragraphs.
 """
 
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
 NOTICES = {
+    "Apache-1.1": ["Licensed under the Apache Software License, Version 1.1."],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
         "Released under the Apache License 2.0.",
@@ -41,15 +51,10 @@ NOTICES = {
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
         "Licensed under the Mozilla Public License, version 2.0.",
     ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-    "CC-BY-SA-4.0": [
-        "Licensed under CC BY-SA 4.0.",
-        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
-    ],
+    **{f"CC-{kind}-{version}": [
+        f"Licensed under CC {kind} {version}.",
+        f"This work is licensed under a Creative Commons {title} {version} {scope} License.",
+    ] for kind, title in CREATIVE_COMMONS.items() for version, scope in (("4.0", "International"), ("3.0", "Unported"))},
     "CC0-1.0": ["Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related rights to this work."],
 }
 
@@ -101,10 +106,9 @@ TEXTS = {
     "CC0-1.0": [
         'Certain owners wish to permanently relinquish those rights to a Work for the purpose of contributing to a commons of creative, cultural and scientific works ("Commons") that the public can reliably and without fear of later claims of infringement build upon, modify, incorporate in other works, reuse and redistribute as freely as possible in any form whatsoever and for any purposes, including without limitation commercial purposes.',
     ],
-    **{name: [
+    **{f"CC-{kind}-4.0": [
         f'By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and conditions of this Creative Commons {title} 4.0 International Public License ("Public License").',
-    ] for name, title in (
-        ("CC-BY-4.0", "Attribution"), ("CC-BY-SA-4.0", "Attribution-ShareAlike"), ("CC-BY-NC-4.0", "Attribution-NonCommercial"))},
+    ] for kind, title in CREATIVE_COMMONS.items()},
 }
 
 # Licences whose whole text is also part of a longer one: the text alone doesn't state the
