@@ -107,11 +107,12 @@ def judge(df: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = RULES, url
     blocked = listed.select(canonical(F.col("url")).alias("listed")).where("listed is not null").distinct().checkpoint()
     blocks = min(MAX_BLOCKS, max(1, blocked.count() * BITS_PER_URL // 256 + 1))
     bloom = bloom_filter(blocked.select(F.xxhash64("listed").alias("key")), blocks)
+    # The caller's columns travel in one, so that no name can clash with those used here.
     rest = without(df, ["host", "path", "rule", "verdict"])
-    host, path = host_of(df[url]), path_of(df[url])
+    taken = df.select(F.struct(*[rest[f"`{c}`"] for c in rest.columns]).alias("row"), df[url].alias("url"))
     rule, verdict = longest_rule(F.col("host"), F.col("path"), rules)
     read = (
-        rest.withColumns({"host": host, "path": path, "_url": canonical(df[url])})
+        taken.select("row", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), canonical(F.col("url")).alias("_url"))
         .withColumns({"rule": rule, "verdict": verdict, "key": F.xxhash64("_url")})
     )
     hit = F.lit(True)
@@ -119,7 +120,7 @@ def judge(df: DataFrame, listed: DataFrame, rules: tuple[Rule, ...] = RULES, url
         hit = hit & (F.col(f"w{i}").bitwiseAND(bit) != 0)
     tested = read.withColumn("block", _block(blocks)).join(F.broadcast(bloom), "block", "left").withColumn(
         "_maybe", F.col("verdict").isNull() & F.col("_url").isNotNull() & F.coalesce(hit, F.lit(False)))
-    shown = [*[F.col(f"`{c}`") for c in rest.columns], "host", "path", "rule"]
+    shown = ["row.*", "host", "path", "rule"]
     sure = tested.where(~F.col("_maybe")).select(*shown, F.coalesce("verdict", F.lit("allow")).alias("verdict"))
     checked = tested.where("_maybe").join(blocked, F.col("_url") == F.col("listed"), "left").select(
         *shown, F.when(F.col("listed").isNotNull(), "block").otherwise("allow").alias("verdict"))

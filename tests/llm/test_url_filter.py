@@ -27,6 +27,15 @@ def test_parts_and_rules(spark):
     assert judge(df.limit(0), listed).count() == 0 and judge(df, listed.limit(0)).count() == len(cases)
 
 
+def test_other_columns_come_back_unchanged(spark):
+    names = ["url", "key", "block", "listed", "w0", "_url", "_maybe", "row"]
+    df = spark.createDataFrame([("http://a.net/1", *names[1:]), ("http://a.net/2", *names[1:])], names)
+    listed = spark.createDataFrame([("http://a.net/1",)], "url string")
+    got = judge(df, listed)
+    assert got.columns == [*names, "host", "path", "rule", "verdict"]
+    assert {(*r[1:8], r.verdict) for r in got.collect()} == {(*names[1:], "block"), (*names[1:], "allow")}
+
+
 def test_list_has_no_false_positives_or_misses(spark, monkeypatch):
     monkeypatch.setattr(url_filter, "MAX_BLOCKS", 4)  # an overfull filter only costs time
     urls = spark.range(3000).selectExpr("concat('http://h', id % 50, '.net/p/', id, '?b=1&a=2') as url").repartition(5)
