@@ -20,13 +20,25 @@ RETRIES = (30, 60, 120)  # cells of each group's sketch in later attempts
 GROUP = 8  # digests of one text that a group holds on average
 ROUNDS = 7
 _CHECK_BITS = 24
-_END = r"(?<=[.!?])\s+|\s*\n\s*"
+_END = r"(?<=[.!?])\s+|\n"
+_BLANKS = " \t\r\f\x0b"
+LONG = 240  # characters from which a sentence is cut further,
+CUT = 12  # behind one word in so many
 
 
 def digests(text: Column) -> Column:
-    """Distinct digests of the sentences of each paragraph; none for NULL or blank texts."""
-    parts = F.array_remove(F.split(F.trim(F.coalesce(text, F.lit(""))), _END), "")
-    return F.array_distinct(F.transform(parts, lambda p: _checked(F.xxhash64(p))))
+    """Distinct digests of the sentences of each paragraph; none for NULL or blank texts.
+
+    Long sentences are cut behind words that their hash picks, so that equal stretches give equal
+    digests wherever they stand, also in texts without any full stop."""
+    sentences = F.transform(F.split(F.coalesce(text, F.lit("")), _END), lambda p: F.trim(p, F.lit(_BLANKS)))
+
+    def pieces(p: Column) -> Column:
+        marked = F.transform(F.split(p, " "), lambda w: F.when(F.pmod(F.xxhash64(w), F.lit(CUT)) == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+        return F.split(F.array_join(marked, " "), "\n ?")
+
+    parts = F.flatten(F.transform(sentences, lambda p: F.when(F.length(p) > LONG, pieces(p)).otherwise(F.array(p))))
+    return F.array_distinct(F.transform(F.array_remove(parts, ""), lambda p: _checked(F.xxhash64(p))))
 
 
 def _checked(x: Column) -> Column:
@@ -86,39 +98,45 @@ def likeness(a: Column, b: Column, sketch_a: Column, sketch_b: Column) -> Column
     return F.when(total == 0, 1.0).otherwise(1 - F.coalesce(peeled(difference, CELLS), _by_groups(a, b)) / total)
 
 
-def as_text(cells: Column) -> Column:
-    """A sketch as hexadecimal text."""
-    return F.array_join(F.transform(cells, lambda c: F.lpad(F.hex(c), 16, "0")), "")
+def as_text(keys: Column, cells: Column) -> Column:
+    """A fingerprint as hexadecimal text: the number of digests, a colon and the sketch."""
+    return F.concat(F.lower(F.hex(F.size(keys))), F.lit(":"), F.array_join(F.transform(cells, lambda c: F.lower(F.lpad(F.hex(c), 16, "0"))), ""))
 
 
-def with_next(df: DataFrame) -> DataFrame:
-    """Documents (doc_id, text) with the text that follows in order of doc_id as ``next``;
-    after the last comes the first.  Rows that repeat an id are one document; rows without id
-    have no place in the order and are left out."""
+def with_next(df: DataFrame, *columns: Column) -> DataFrame:
+    """Documents (doc_id, text) with ``next``: ``columns`` and the start (``moved``, as many characters
+    as a quarter of the text) of the document that follows in order of doc_id; after the last comes
+    the first.  Rows that repeat an id are one document; rows without id have no place in the order
+    and are left out."""
     unique = df.where("doc_id is not null").select("doc_id", F.coalesce("text", F.lit("")).alias("text")).dropDuplicates(["doc_id"])
-    placed = with_position(df.where("doc_id is not null").select("doc_id").distinct(), [F.asc("doc_id")])
+    placed = with_position(unique.select("doc_id", F.length("text").alias("n")), [F.asc("doc_id")])
     n = placed.count()
-    before = placed.select(F.col("doc_id").alias("previous_id"), (F.col("position") % max(n, 1) + 1).alias("position"))
-    order = placed.join(before, "position").select("doc_id", "previous_id").checkpoint()
-    following = unique.join(order, "doc_id").select(F.col("previous_id").alias("doc_id"), F.col("text").alias("next"))
-    return unique.join(following, "doc_id")
+    before = placed.select(
+        F.col("doc_id").alias("previous_id"), F.floor(F.col("n") / 4).cast("int").alias("moved"),
+        (F.col("position") % max(n, 1) + 1).alias("position"))
+    order = placed.join(before, "position").select("doc_id", "previous_id", "moved").checkpoint()
+    read = unique.select("*", *columns).join(order, "doc_id")
+    names = [c for c in read.columns if c not in ("doc_id", "text", "previous_id", "moved")]
+    # Only the start of a text goes to the document before it, never all of it.
+    following = read.select(F.col("previous_id").alias("doc_id"), F.struct(F.left("text", "moved").alias("moved"), *names).alias("next"))
+    return read.drop("previous_id", "moved").join(following, "doc_id")
 
 
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, whose last quarter is replaced
     by the start of the next document, and how alike they and the next document are."""
-    rows = with_next(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
+    own = digests(F.coalesce("text", F.lit("")))
+    rows = with_next(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"), own.alias("own"))
     n = F.length("text")
-    moved = F.floor(n / 4).cast("int")
-    texts = {"own": F.col("text"), "edited": F.col("edited"), "following": F.col("next")}
     read = (
-        rows.withColumn("edited", F.concat(F.left("text", n - moved), F.left("next", moved)))
-        .select("doc_id", n.cast("long").alias("n_chars"), F.sha2(F.col("edited"), 256).alias("edited_sha256"),
-                *[digests(t).alias(name) for name, t in texts.items()])
-        .select("*", *[sketch(F.col(name)).alias(f"{name}_cells") for name in texts])
+        rows.withColumn("edited_text", F.concat(F.left("text", n - F.floor(n / 4).cast("int")), "next.moved"))
+        .select("doc_id", n.cast("long").alias("n_chars"), F.sha2(F.col("edited_text"), 256).alias("edited_sha256"),
+                "own", F.col("next.own").alias("following"), digests(F.col("edited_text")).alias("edited"))
+        .select("*", *[sketch(F.col(name)).alias(f"{name}_cells") for name in ("own", "edited", "following")])
     )
     return read.select(
         "doc_id", "n_chars", "edited_sha256",
-        as_text(F.col("own_cells")).alias("fingerprint"), as_text(F.col("edited_cells")).alias("edited_fingerprint"),
+        as_text(F.col("own"), F.col("own_cells")).alias("fingerprint"),
+        as_text(F.col("edited"), F.col("edited_cells")).alias("edited_fingerprint"),
         *[likeness(F.col("own"), F.col(other), F.col("own_cells"), F.col(f"{other}_cells")).alias(name)
           for name, other in (("near_edited", "edited"), ("near_next", "following"))])

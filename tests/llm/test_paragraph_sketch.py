@@ -43,8 +43,20 @@ def test_documents(spark, data_dir):
     assert sum(closer) > 0.9 * len(closer)
 
 
+def test_long_sentences_and_runs_of_blanks(spark):
+    # Made-up texts without full stops, of which the second is the first with another last quarter.
+    draw = random.Random(1)
+    words = [f"w{draw.randrange(5000)}" for _ in range(2000)]
+    other = [f"x{draw.randrange(5000)}" for _ in range(500)]
+    rows = [(" ".join(words), " ".join(words[:1500] + other)), ("a" + " " * 1_000_000 + "b\n" * 2, "a\t\n" + "\n" * 1_000_000)]
+    df = spark.createDataFrame(rows, "a string, b string").select(*[ps.digests(F.col(c)).alias(c) for c in "ab"])
+    got = df.select(ps.likeness(F.col("a"), F.col("b"), ps.sketch(F.col("a")), ps.sketch(F.col("b"))).alias("near")).collect()
+    assert 0.6 < got[0].near < 0.9
+
+
 def test_odd_rows(spark):
-    df = spark.createDataFrame([(3, "c"), (1, None), (3, "c"), (None, "x"), (9, "i")], "doc_id long, text string")
-    assert {r.doc_id: r.next for r in ps.with_next(df).collect()} == {1: "c", 3: "i", 9: ""}
+    df = spark.createDataFrame([(3, "ccccc"), (1, None), (3, "ccccc"), (None, "x"), (9, "iiii")], "doc_id long, text string")
+    got = ps.with_next(df, F.length("text").alias("length")).collect()
+    assert {r.doc_id: (r.next.length, r.next.moved) for r in got} == {1: (5, ""), 3: (4, "i"), 9: (0, "")}
     assert ps.with_next(df.limit(0)).count() == 0
-    assert ps.with_next(df.where("doc_id = 9")).first().next == "i"
+    assert ps.with_next(df.where("doc_id = 9")).first().next.moved == "i"
