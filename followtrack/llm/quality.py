@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from followtrack.llm.columns import without
 
 MAX_LABELS = 20_000
+BROADCAST_SITES = 500_000  # up to this many sites, of some 100 bytes each, go to every executor
 KEPT_FROM = 0.5  # documents of at least this quality pass
 
 
@@ -101,19 +102,32 @@ def _strength(shares: DataFrame, n: str, good: str, prior: Column | float) -> fl
 
 
 def site_quality(evidence: DataFrame) -> DataFrame:
-    """Posterior share of good documents per (host, path), from ``evidence`` (host, path, p)."""
+    """Posterior share of good documents per (host, path), from ``evidence`` (host, path, p), with the
+    sums and weights that it follows from."""
     paths = evidence.groupBy("host", "path").agg(F.count("p").alias("n"), F.sum("p").alias("good")).checkpoint()
     hosts = paths.groupBy("host").agg(F.sum("n").alias("host_n"), F.sum("good").alias("host_good"))
     total = paths.agg(F.sum("n").alias("n"), F.sum("good").alias("good")).first()
     overall = float(total.good / total.n) if total.n else 0.5
-    weight = _strength(hosts, "host_n", "host_good", F.lit(overall))
-    hosts = hosts.withColumn("host_quality", (F.col("host_good") + weight * overall) / (F.col("host_n") + weight))
-    joined = paths.join(hosts.withColumnRenamed("host", "_host"), F.col("host").eqNullSafe(F.col("_host"))).drop("_host").checkpoint()
-    weight = _strength(joined, "n", "good", F.col("host_quality"))
+    host_weight = _strength(hosts, "host_n", "host_good", F.lit(overall))
+    sums = F.struct("n", "good", "host_n", "host_good", F.lit(overall).alias("overall"), F.lit(host_weight).alias("host_weight"))
+    joined = paths.join(hosts.withColumnRenamed("host", "_host"), F.col("host").eqNullSafe(F.col("_host"))).select(
+        "host", "path", "n", "good", sums.alias("sums")).withColumn("host_quality", _host_quality(F.col("sums"))).checkpoint()
+    weight = F.lit(_strength(joined, "n", "good", F.col("host_quality")))
     return joined.select(
         "host", "path", F.col("n").alias("site_documents"), "host_quality",
-        ((F.col("good") + weight * F.col("host_quality")) / (F.col("n") + weight)).alias("path_quality"),
-        F.lit(overall).alias("overall_quality"))
+        _path_quality(F.col("sums"), weight).alias("path_quality"), F.lit(overall).alias("overall_quality"),
+        F.struct("sums", weight.alias("weight")).alias("figures"))
+
+
+def _host_quality(sums: Column, own: Column | float = 0.0, counted: int = 0) -> Column:
+    """Posterior of a host, without one document of quality ``own`` if it is ``counted``."""
+    good, n = sums["host_good"] - own, sums["host_n"] - counted
+    return (good + sums["host_weight"] * sums["overall"]) / (n + sums["host_weight"])
+
+
+def _path_quality(sums: Column, weight: Column, own: Column | float = 0.0, counted: int = 0) -> Column:
+    good, n = sums["good"] - own, sums["n"] - counted
+    return (good + weight * _host_quality(sums, own, counted)) / (n + weight)
 
 
 def _log_odds(p: Column) -> Column:
@@ -124,21 +138,24 @@ def _log_odds(p: Column) -> Column:
 def score(df: DataFrame, model: TextModel, host: str, path: str, text: str = "text") -> DataFrame:
     """Add text_quality, host_quality, path_quality and quality (all 0 to 1) to each row.
 
-    NULL hosts or paths form a site of their own; NULL texts count as empty.  Columns of the
-    same names are replaced.  The text is read twice, once for the sites and once for the
-    result, so that it never needs to be shuffled or stored.
+    A site's figures leave out the document itself, so that its text counts once.  NULL hosts or
+    paths form a site of their own; NULL texts count as empty.  Columns of the same names are
+    replaced, all others come back unchanged.  The text is read twice, once for the sites and once
+    for the result, and only shuffled where there are more than BROADCAST_SITES sites.
     """
-    own = 1 / (1 + F.exp(-model.log_odds(F.col(text))))
-    sites = site_quality(df.select(F.col(host).alias("host"), F.col(path).alias("path"), own.alias("p"))).select(
-        F.col("host").alias("_host"), F.col("path").alias("_path"), "host_quality", "path_quality", "overall_quality").checkpoint()
+    own = 1 / (1 + F.exp(-model.log_odds(df[text])))
+    sites = site_quality(df.select(df[host].alias("host"), df[path].alias("path"), own.alias("p"))).select("host", "path", "figures").checkpoint()
+    if sites.count() <= BROADCAST_SITES:
+        sites = F.broadcast(sites)
     rest = without(df, ["text_quality", "host_quality", "path_quality", "quality"])
-    return (
-        rest.withColumn("text_quality", 1 / (1 + F.exp(-model.log_odds(df[text]))))
-        .join(sites, df[host].eqNullSafe(F.col("_host")) & df[path].eqNullSafe(F.col("_path")), "left")
-        .withColumn("quality", 1 / (1 + F.exp(
-            -_log_odds(F.col("text_quality")) - _log_odds(F.col("path_quality")) + _log_odds(F.col("overall_quality")))))
-        .drop("_host", "_path", "overall_quality")
-    )
+    # The caller's columns travel in one, so that no name can clash with those used here.
+    rows = df.select(F.struct(*[rest[f"`{c}`"] for c in rest.columns]).alias("row"), df[host].alias("own_host"), df[path].alias("own_path"), own.alias("p"))
+    sums, weight = F.col("figures.sums"), F.col("figures.weight")
+    found = rows.join(sites, F.col("own_host").eqNullSafe(F.col("host")) & F.col("own_path").eqNullSafe(F.col("path")), "left").select(
+        "row", F.col("p").alias("text_quality"), _host_quality(sums, F.col("p"), 1).alias("host_quality"),
+        _path_quality(sums, weight, F.col("p"), 1).alias("path_quality"), sums["overall"].alias("overall"))
+    odds = _log_odds(F.col("text_quality")) + _log_odds(F.col("path_quality")) - _log_odds(F.col("overall"))
+    return found.select("row.*", "text_quality", "host_quality", "path_quality", (1 / (1 + F.exp(-odds))).alias("quality"))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

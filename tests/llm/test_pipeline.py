@@ -33,3 +33,13 @@ def test_near_copies_from_80_percent_are_removed(spark):
     rows = [(1, " ".join(words)), (2, " ".join(near)), (3, "a text of its own that nothing else is like")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, docs, "").collect()} == {1, 3}
+
+
+def test_other_columns_come_back_unchanged(spark, data_dir):
+    root = str(data_dir / "sf0.01")
+    docs = spark.read.parquet(f"{root}/documents.parquet").selectExpr(
+        "*", "'a' as quality", "'b' as score", "'c' as overall_quality", "'d' as row", "'e' as host")
+    for _, stage in corpus_pipeline.STAGES[:2]:
+        got = stage(spark, docs, root)
+        assert got.columns == docs.columns
+        assert [tuple(r) for r in got.select("quality", "score", "overall_quality", "row", "host").distinct().collect()] == [tuple("abcde")]

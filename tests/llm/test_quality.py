@@ -40,3 +40,24 @@ def test_odd_rows(spark):
     got = quality.score(df, model, "source", "lang")
     assert got.count() == 3 and got.where("quality between 0 and 1").count() == 3
     assert quality.score(df.limit(0), model, "source", "lang").count() == 0
+
+
+def test_other_columns_come_back_unchanged(spark, monkeypatch):
+    names = ["text", "source", "lang", "overall_quality", "figures", "host", "p", "row"]
+    df = spark.createDataFrame([("Some plain words here.", *names[1:])], names)
+    model = quality.TextModel(quality.fit_logistic(np.array([[0.0] * 5, [1.0] * 5]), np.array([1.0, 0.0])))
+    for sites in (0, 10):
+        monkeypatch.setattr(quality, "BROADCAST_SITES", sites)
+        got = quality.score(df, model, "source", "lang")
+        assert got.columns == [*names, "text_quality", "host_quality", "path_quality", "quality"]
+        assert got.first()[1:8] == tuple(names[1:])
+
+
+def test_a_document_alone_on_its_site_counts_once(spark):
+    """Alone on its host, a document has the overall share as its site's figure."""
+    model = quality.TextModel(quality.fit_logistic(np.array([[0.0] * 5, [1.0] * 5]), np.array([1.0, 0.0])))
+    rows = [("Some plain words here.", "a", "x")] * 5 + [("%$#&* " * 50_000, "b", "x")]
+    got = quality.score(spark.createDataFrame(rows, "text string, source string, lang string"), model, "source", "lang")
+    alone = got.where("source = 'b'").first()
+    sites = quality.site_quality(got.selectExpr("source as host", "lang as path", "text_quality as p")).first()
+    assert abs(alone.path_quality - sites.overall_quality) < 1e-9 and abs(alone.host_quality - sites.overall_quality) < 1e-9
