@@ -13,29 +13,45 @@ from followtrack.llm import byte_bpe, decontamination, near_duplicates, quality,
 from followtrack.session import run_folder
 
 
+BROADCAST_IDS = 5_000_000  # up to this many ids, of 8 bytes each, go to every executor
+
+
+def _packed(docs: DataFrame, *used: str) -> DataFrame:
+    """All columns as one, beside those ``used``, so that none is overwritten by an operator's."""
+    return docs.select(F.struct("*").alias("row"), *used)
+
+
+def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without those in ``ids`` (doc_id); texts are only shuffled beside a very long list."""
+    stored = ids.select("doc_id").distinct().checkpoint()
+    listed = F.broadcast(stored) if stored.count() <= BROADCAST_IDS else stored
+    return docs.join(listed, "doc_id", "left_anti").select(*docs.columns)
+
+
 def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents whose text and site speak for them."""
+    """Documents whose text and site speak for them.  Empty texts are judged like others, and rows
+    without id or repeated rows stay or go by their text."""
     model = quality.fit_text_model(docs, spark.read.parquet(f"{root}/labels.parquet"))
-    scored = quality.score(docs, model, "source", "lang")
-    return scored.where(F.col("quality") >= quality.KEPT_FROM).select(*docs.columns)
+    scored = quality.score(_packed(docs, "text", "source", "lang"), model, "source", "lang")
+    return scored.where(F.col("quality") >= quality.KEPT_FROM).select("row.*")
 
 
 def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that the toxicity network does not reject."""
+    """Documents that the toxicity network does not reject; each row is judged by its text alone."""
     model = toxicity.fit_sample(docs, spark.read.parquet(f"{root}/labels.parquet").where(~toxicity.held_out()))
-    return toxicity.score(docs, model).where("score < 0.5").select(*docs.columns)
+    return toxicity.score(_packed(docs, "text"), model).where("score < 0.5").select("row.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-duplicates, linked from 80 % of joint shingles."""
-    copies = near_duplicates.near_duplicate_groups(docs, percent=80).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near-duplicates, linked from 80 % of joint shingles.  Texts
+    without words and rows without id stay; rows that repeat an id stay or go together."""
+    return _without(docs, near_duplicates.near_duplicate_groups(docs, percent=80).where("not kept"))
 
 
 def no_benchmark_items(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = decontamination.leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item.  Rows without id stay; rows that repeat an id go
+    together."""
+    return _without(docs, decontamination.leaks(docs, spark.read.parquet(f"{root}/benchmark.parquet")))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
