@@ -37,7 +37,7 @@ BITS = 20  # frequencies of a table add up to 2 ** BITS
 LOW = np.uint64(1 << 31)  # states stay at or above it; 32 bits move at a time
 CACHED = 1_000_000  # encoded words that a worker remembers
 _CUT = re.compile(r"(?<=\S)(?= \S)")
-_MARKED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~\n].*)\Z", re.DOTALL)  # letters, then another sign
+_LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~\n].*)?\Z", re.DOTALL)  # alone or before another sign
 _CHECKPOINT = "array<struct<byte: long, tokens: long, crc32: long>>"
 
 
@@ -137,6 +137,11 @@ class WordCache:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        # The tokenizer's model takes bytes as printable signs; those that aren't move up to 256 and on.
+        shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+        moved = iter(range(256, 512))
+        self.signs = {b: b if b in shown else next(moved) for b in range(256)}
+        self.letters: dict[str, bytes] = {}  # by run of letters without the blank before it
         self.parts: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}  # by word without the blank before it
 
@@ -153,9 +158,17 @@ class WordCache:
             self.parts[text] = array("I", found.ids).tobytes()
         return self.parts
 
+    def _one_word(self, letters: str) -> bytes:
+        """Ids of a blank and ``letters``, which are a single word to the tokenizer."""
+        ids = self.letters.get(letters)
+        if ids is None:
+            signs = f" {letters}".encode().decode("latin-1").translate(self.signs)
+            ids = self.letters[letters] = array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes()
+        return ids
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed unsigned 32-bit ids of each text."""
-        for known in (self.words, self.parts):
+        for known in (self.words, self.letters, self.parts):
             if len(known) > CACHED:
                 known.clear()
         cut = [t.split(" ") for t in texts]
@@ -164,9 +177,9 @@ class WordCache:
         odd = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
         loose = {i: _CUT.split(texts[i]) for i, c in enumerate(cut)
                  if len(c) > 1 and (c[0][-1:].isspace() or odd and not odd.isdisjoint(c[1:]))}
-        split = {w: (f" {m[1]}", m[2]) if (m := _MARKED.match(w)) else (f" {w}",) for w in new - odd}
-        parts = self._encoded(set().union(*split.values(), *loose.values(), (c[0] for c in cut)))
-        self.words.update((w, b"".join([parts[p] for p in ps])) for w, ps in split.items())
+        split = {w: (m[1], m[2] or "") if (m := _LETTERS.match(w)) else ("", f" {w}") for w in new - odd}
+        parts = self._encoded(set().union((rest for _, rest in split.values()), *loose.values(), (c[0] for c in cut)))
+        self.words.update((w, self._one_word(first) + parts[rest] if first else parts[rest]) for w, (first, rest) in split.items())
         word = self.words.__getitem__
         return [b"".join(map(parts.__getitem__, loose[i]) if i in loose else [parts[c[0]], *map(word, c[1:])])
                 for i, c in enumerate(cut)]
