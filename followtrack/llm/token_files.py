@@ -32,7 +32,7 @@ from followtrack.llm.columns import slices
 from followtrack.session import run_folder
 
 END = 2  # closes every document
-SEGMENT, BLOCK, LANES = 1 << 22, 1 << 16, 256  # ids of a segment (at least one document), of a block, at a time
+SEGMENT, BLOCK, LANES = 1 << 22, 1 << 18, 1024  # ids of a segment (at least one document), of a block, at a time
 BITS = 20  # frequencies of a table add up to 2 ** BITS
 LOW = np.uint64(1 << 31)  # states stay at or above it; 32 bits move at a time
 CACHED = 1_000_000  # encoded words that a worker remembers
