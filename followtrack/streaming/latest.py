@@ -52,7 +52,10 @@ def start_latest_profiles(
     fmt: str = "parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    registry_path: str | None = None,
 ) -> StreamingQuery:
+    """Keep the newest ok response per name under ``{out}/latest``.  With ``registry_path`` each batch
+    also writes the profiles of the accounts active at that time to ``{out}/current``."""
     use_profile_semantics(spark)
     ok = classify_responses(read_response_stream(spark, landing, fmt, max_files_per_trigger)).where(
         F.col("outcome") == "ok"
@@ -66,6 +69,8 @@ def start_latest_profiles(
         known = _names(spark, table, before=batch_seq).unionByName(changed.select("username", "best.*"))
         merged = known.groupBy("username").agg(F.max(F.struct(*_VALUES)).alias("best")).select("username", "best.*")
         merged.write.mode("overwrite").parquet(f"{table}/version={batch_seq}")
+        if registry_path:
+            current_profiles(spark, out, registry_path).write.mode("overwrite").parquet(f"{out}/current/version={batch_seq}")
 
     writer = (
         best.writeStream.outputMode("update").foreachBatch(per_batch)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, root_of
 from followtrack import schemas
 from followtrack.operators import sweep
-from followtrack.session import use_profile_semantics
+from followtrack.session import newest_version, use_profile_semantics
 from followtrack.streaming.ingest import ingested_history, start_ingest
 from followtrack.streaming.latest import CURRENT_COLUMNS, current_profiles, start_latest_profiles
 from followtrack.streaming.windows import outcome_windows_table, start_outcome_windows
@@ -57,7 +57,7 @@ def test_latest_profiles_stream_equals_batch(spark, data_dir, scratch):
     # Later sweeps land first: late rows must not overwrite newer ones.
     for parts in (range(3, PARTS), range(0, 3)):
         _land(spark, root, landing, parts)
-        start_latest_profiles(spark, landing, out, ck, max_files_per_trigger=1).awaitTermination()
+        start_latest_profiles(spark, landing, out, ck, max_files_per_trigger=1, registry_path=registry).awaitTermination()
     acc = spark.read.schema(schemas.ACCOUNTS).parquet(registry)
     resp = spark.read.schema(schemas.RESPONSES).parquet(str(root / "fetch_responses.parquet"))
     ok = sweep.matched_pairs(acc, sweep.parse_distinct(resp)).where("outcome = 'ok'")
@@ -66,6 +66,8 @@ def test_latest_profiles_stream_equals_batch(spark, data_dir, scratch):
     expected = best.select("account_id", "username", "b.request_id",
                            *[f"b.{c}" for c in schemas.PROFILE_FIELDS], "b.fetched_at")
     assert_same_rows(current_profiles(spark, out, registry).select(*CURRENT_COLUMNS).collect(), expected.collect(), "latest")
+    written = spark.read.parquet(f"{out}/current/version={newest_version(spark, f'{out}/current')}")
+    assert_same_rows(written.select(*CURRENT_COLUMNS).collect(), expected.collect(), "written after the last batch")
     # Pausing an account hides it and activating one shows its earlier response, without new ones.
     swapped = str(scratch / "swapped")
     acc.withColumn("status", F.when(F.col("status") == "active", "paused").otherwise("active")).write.parquet(swapped)
