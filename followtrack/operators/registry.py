@@ -74,12 +74,11 @@ def status_distribution(accounts: DataFrame) -> DataFrame:
     )
 
 
-def flatten_account_lists(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Submitted ``{"accounts": [...]}`` documents as (entries, documents).
+def list_entries(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Submitted ``{"accounts": [...]}`` documents as (entries, documents), without an overall order.
 
-    entries: submission_id, position, seq, username, status, status_given — one row per
-    element of a valid document; ``seq`` numbers all rows by (submitted_at, submission_id,
-    position).  An omitted status becomes 'active', an explicit null stays NULL.
+    entries: submission_id, submitted_at, position, username, status, status_given — one row per
+    element of a valid document.  An omitted status becomes 'active', an explicit null stays NULL.
     documents: submission_id, submitted_at, valid, reason — one row per submission; a
     document is invalid (and gives no entries) if it is not JSON, has no list under
     'accounts', or any element is not an object with a string username and a status that
@@ -124,10 +123,17 @@ def flatten_account_lists(submissions: DataFrame) -> tuple[DataFrame, DataFrame]
             given.alias("status_given"),
         )
     )
+    return rows, documents.drop("items")
+
+
+def flatten_account_lists(submissions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(entries, documents) as in :func:`list_entries`, with ``seq``: the number of an entry by
+    (submitted_at, submission_id, position)."""
+    rows, documents = list_entries(submissions)
     entries = with_position(
         rows, [F.asc("submitted_at"), F.asc("submission_id"), F.asc("position")], "seq"
     ).select("submission_id", "position", "seq", "username", "status", "status_given")
-    return entries, documents.drop("items")
+    return entries, documents
 
 
 def rejection() -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from followtrack import schemas
-from followtrack.operators import registry
+from followtrack.operators import handles, registry
 from followtrack.session import run_folder, use_profile_semantics
 from followtrack.sources.account_lists import read_account_list_files
 from followtrack.sources.sinks import write_table
@@ -109,3 +109,28 @@ def landing_purge(spark: SparkSession, root: str) -> DataFrame:
     # The names are few beside the responses; they are broadcast if their measured size allows.
     kept = t.responses().join(erased, "username", "left_anti").select(*t.responses().columns)
     return spark.read.schema(schemas.RESPONSES).parquet(write_table(kept, f"{out}/fetch_responses"))
+
+
+def merge_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Merge accounts of the same handle; writes the merged accounts, the next history and the next
+    registry.  The history comes first: a run that was cut short between them can be repeated."""
+    t, out = Tables(spark, root), run_folder(spark, "merge_duplicate_accounts")
+    merged = spark.read.parquet(write_table(handles.merge_accounts(t.accounts(), t.snapshots()), f"{out}/merged_accounts"))
+    t.keep_last_id("accounts")
+    moved = handles.move_history(t.snapshots(), merged)
+    write_table(moved, t.next_path("profile_snapshots") if t.state else f"{out}/profile_snapshots")
+    write_table(merged.select(*schemas.ACCOUNTS.names), t.next_path("accounts") if t.state else f"{out}/accounts")
+    return merged
+
+
+def personal_data_export(spark: SparkSession, root: str) -> DataFrame:
+    """Write all data stored about each handle that is asked to be deleted, and return the list of records.
+
+    Each handle has a folder of its own, named by the SHA-256 of the handle, so that it can be handed
+    out or read alone; a handle with very many records gets several files."""
+    use_profile_semantics(spark)
+    t, out = Tables(spark, root), f"{run_folder(spark, 'personal_data_export')}/records"
+    records = handles.stored_records(t.accounts(), t.snapshots(), t.responses(), t.submissions(), t.delete_requests())
+    keyed = records.withColumn("handle_sha256", F.sha2("handle", 256))
+    keyed.hint("rebalance", "handle_sha256").write.partitionBy("handle_sha256").parquet(out)
+    return spark.read.parquet(out).select("handle", "source", "record_id", "recorded_at")

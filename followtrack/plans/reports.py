@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from followtrack.operators import activity, collector, history, registry, sweep, trends
+from followtrack.operators import activity, collector, comparisons, history, registry, sweep, trends
 from followtrack.session import use_profile_semantics
 from followtrack.sources.tables import Tables
 
@@ -377,3 +377,18 @@ def forecast_backtest(spark: SparkSession, root: str, horizon_days: int = 7) ->
     """How far off the forecast would have been each day, beside keeping the last known count."""
     t = Tables(spark, root)
     return activity.forecast_backtest(t.accounts(), t.snapshots(), horizon_days)
+
+
+# Side by side ---------------------------------------------------------------------------
+
+def list_growth_report(spark: SparkSession, root: str, horizon_days: int = 14) -> DataFrame:
+    """How the accounts of each submitted list grew after it was submitted."""
+    use_profile_semantics(spark)
+    t = Tables(spark, root)
+    return comparisons.list_growth(t.accounts(), t.snapshots(), t.submissions(), horizon_days)
+
+
+def peer_growth_comparison(spark: SparkSession, root: str, reach: int = 100) -> DataFrame:
+    """Each active account's growth beside that of accounts of similar size."""
+    t = Tables(spark, root)
+    return comparisons.peer_growth(t.accounts(), t.snapshots(), reach)
