@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ END = 2  # closes every document
 SEGMENT, BLOCK, LANES = 1 << 22, 1 << 18, 1024  # ids of a segment (at least one document), of a block, at a time
 BITS = 20  # frequencies of a table add up to 2 ** BITS
 LOW = np.uint64(1 << 31)  # states stay at or above it; 32 bits move at a time
+PIECE = 16_000_000  # bytes of text that are encoded together
 CACHED = 1_000_000  # encoded words that a worker remembers
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~\n].*)?\Z", re.DOTALL)  # alone or before another sign
@@ -166,23 +168,40 @@ class WordCache:
             ids = self.letters[letters] = array("I", [t.id for t in self.tokenizer.model.tokenize(signs)]).tobytes()
         return ids
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Packed unsigned 32-bit ids of each text."""
-        for known in (self.words, self.letters, self.parts):
-            if len(known) > CACHED:
-                known.clear()
-        cut = [t.split(" ") for t in texts]
-        new = set().union(*(c[1:] for c in cut)) - self.words.keys()
+    def encode(self, texts: pa.Array, end: int) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts, one after the other and each closed by ``end``, and how many each has.
+
+        Arrow finds the different words of all texts; only these are looked up one by one."""
+        for cache in (self.words, self.letters, self.parts):
+            if len(cache) > CACHED:
+                cache.clear()
+        cut = pc.split_pattern(texts, " ")
+        bounds, parts = cut.offsets.to_numpy(), cut.flatten()
+        starts, coded = bounds[:-1], parts.dictionary_encode()
+        places, different, first = coded.indices.to_numpy().copy(), coded.dictionary.to_pylist(), parts.take(pa.array(starts)).to_pylist()
+        places[starts] = len(different) + np.arange(len(texts))  # no blank before the first word
+        known = list(map(self.words.get, different))
+        new = {different[i]: i for i, found in enumerate(known) if found is None}
         # Words beside further white space belong together with it: such texts are cut less finely.
         odd = {w for w in new if not w or w[0].isspace() or w[-1].isspace()}
-        loose = {i: _CUT.split(texts[i]) for i, c in enumerate(cut)
-                 if len(c) > 1 and (c[0][-1:].isspace() or odd and not odd.isdisjoint(c[1:]))}
-        split = {w: (m[1], m[2] or "") if (m := _LETTERS.match(w)) else ("", f" {w}") for w in new - odd}
-        parts = self._encoded(set().union((rest for _, rest in split.values()), *loose.values(), (c[0] for c in cut)))
-        self.words.update((w, self._one_word(first) + parts[rest] if first else parts[rest]) for w, (first, rest) in split.items())
-        word = self.words.__getitem__
-        return [b"".join(map(parts.__getitem__, loose[i]) if i in loose else [parts[c[0]], *map(word, c[1:])])
-                for i, c in enumerate(cut)]
+        loose = np.array([w[-1:].isspace() for w in first], bool) & (np.diff(bounds) > 1)
+        if odd:
+            is_odd = np.zeros(len(different) + len(texts), bool)
+            is_odd[[new[w] for w in odd]] = True
+            loose |= np.logical_or.reduceat(is_odd[places], starts)
+        finely = {i: _CUT.split(texts[i].as_py()) for i in np.flatnonzero(loose).tolist()}
+        split = {w: (m[1], m[2] or "") if (m := _LETTERS.match(w)) else ("", f" {w}") for w in new.keys() - odd}
+        ids = self._encoded(set(first).union((rest for _, rest in split.values()), *finely.values()))
+        for w, (letters, rest) in split.items():
+            known[new[w]] = self.words[w] = self._one_word(letters) + ids[rest] if letters else ids[rest]
+        opening = [b"".join(map(ids.__getitem__, finely[i])) if i in finely else ids[w] for i, w in enumerate(first)]
+        none, close = len(different) + len(texts), len(different) + len(texts) + 1
+        for i in finely:
+            places[bounds[i] + 1 : bounds[i + 1]] = none
+        table = pa.array([*known, *opening, b"", np.uint32(end).tobytes()], pa.large_binary())
+        found = table.take(pa.array(np.insert(places, bounds[1:], close)))
+        ends = np.frombuffer(found.buffers()[1], np.int64)[bounds[1:] + np.arange(1, len(texts) + 1)] // 4
+        return np.frombuffer(found.buffers()[2], np.uint32, ends[-1]), np.diff(ends, prepend=0)
 
 
 def write_tokens(df: DataFrame, folder: str, tokenizer: str, id: str = "doc_id", text: str = "text", end: int = END) -> None:
@@ -202,24 +221,28 @@ def write_tokens(df: DataFrame, folder: str, tokenizer: str, id: str = "doc_id",
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, seq, first = WordCache.shared(tokenizer), TaskContext.get().partitionId(), 0, 0
-        close, names, held, size = np.uint32(end).tobytes(), [], [], 0
+        names, lengths, held, size = [], [], [], 0
 
         def segment() -> pa.RecordBatch:
-            packed = pack(np.frombuffer(b"".join(held), np.uint32))
-            row = {"part": part, "seq": seq, "first": first, "ids": names, "lengths": [len(h) // 4 for h in held], **packed}
+            row = {"part": part, "seq": seq, "first": first, "ids": names, "lengths": lengths, **pack(np.concatenate(held))}
             return pa.RecordBatch.from_pylist([row], schema=arrow)
 
         for batch in batches:
             arrow = _arrow_schema(batch.schema.field(0).type)
-            for piece in slices(batch, 1_000_000):
-                texts = [t or "" for t in piece.column(1).to_pylist()]
-                for name, ids in zip(piece.column(0).to_pylist(), words.encode(texts)):
-                    names.append(name)
-                    held.append(ids + close)
-                    size += len(ids) // 4 + 1
+            for piece in slices(batch, PIECE):
+                ids, counts = words.encode(pc.fill_null(piece.column(1), ""), end)
+                ends, own, done = np.cumsum(counts), piece.column(0).to_pylist(), 0
+                while done < len(own):
+                    before = int(ends[done - 1]) if done else 0
+                    # A segment closes with the document that fills it.
+                    until = min(len(own), int(np.searchsorted(ends, before + SEGMENT - size)) + 1)
+                    names += own[done:until]
+                    lengths += counts[done:until].tolist()
+                    held.append(ids[before : ends[until - 1]])
+                    size, done = size + len(held[-1]), until
                     if size >= SEGMENT:
                         yield segment()
-                        names, held, seq, first, size = [], [], seq + 1, first + size, 0
+                        names, lengths, held, seq, first, size = [], [], [], seq + 1, first + size, 0
         if held:
             yield segment()
 
