@@ -36,8 +36,8 @@ END = 2  # closes every document
 SEGMENT, BLOCK, LANES = 1 << 22, 1 << 18, 1024  # ids of a segment (at least one document), of a block, at a time
 BITS = 20  # frequencies of a table add up to 2 ** BITS
 LOW = np.uint64(1 << 31)  # states stay at or above it; 32 bits move at a time
-PIECE = 16_000_000  # bytes of text that are encoded together
-CACHED = 1_000_000  # encoded words that a worker remembers
+PIECE = 4_000_000  # bytes of text that are encoded together
+CACHED = 700_000  # encoded words that a worker remembers
 _CUT = re.compile(r"(?<=\S)(?= \S)")
 _LETTERS = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~\n].*)?\Z", re.DOTALL)  # alone or before another sign
 _CHECKPOINT = "array<struct<byte: long, tokens: long, crc32: long>>"
