@@ -39,7 +39,10 @@ def good_quality(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def not_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that the toxicity network does not reject; each row is judged by its text alone."""
     model = toxicity.fit_sample(docs, spark.read.parquet(f"{root}/labels.parquet").where(~toxicity.held_out()))
-    return toxicity.score(_packed(docs, "text"), model).where("score < 0.5").select("row.*")
+    # The text travels to the Python workers once, beside all other columns as one.
+    others = F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("row")
+    scored = toxicity.score(docs.select(others, "text"), model).where("score < 0.5")
+    return scored.select(*["text" if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

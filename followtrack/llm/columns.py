@@ -31,7 +31,9 @@ def with_batch_columns(
     """
     added = StructType.fromDDL(fields)
     rest = without(df, [*added.names, *([] if keep_input else [column])])
-    source = df.select(*[rest[f"`{c}`"] for c in rest.columns], df[f"`{column}`"].alias("_input"))
+    # A kept input is sent once, as the last column, and put back in its place afterwards.
+    place = rest.columns.index(column) if column in rest.columns else None
+    source = df.select(*[rest[f"`{c}`"] for i, c in enumerate(rest.columns) if i != place], df[f"`{column}`"].alias("_input"))
     schema = StructType([*rest.schema.fields, *added.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -39,7 +41,10 @@ def with_batch_columns(
             for part in slices(batch):
                 texts = part.column(part.num_columns - 1)
                 found = compute(pc.fill_null(texts, "" if pa.types.is_string(texts.type) else b""))
-                arrays = [*part.columns[:-1], *(found[n] for n in added.names)]
+                arrays = part.columns[:-1]
+                if place is not None:
+                    arrays.insert(place, texts)
+                arrays += [found[n] for n in added.names]
                 yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
 
     return source.mapInArrow(run, schema)
