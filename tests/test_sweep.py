@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime
+from pathlib import Path
 
 import duckdb
 import pytest
@@ -13,6 +14,7 @@ from followtrack import schemas
 from followtrack.operators import sweep
 from followtrack.plans.sweep_jobs import read_history, run_sweep
 from followtrack.session import use_profile_semantics
+from followtrack.sources.sinks import append_snapshots
 from profile_rules import classify
 
 
@@ -89,6 +91,15 @@ def test_rerun_replaces_its_own_batch(spark, data_dir, scratch):
     assert "checked_date" in history.columns
 
 
+def test_appended_history_has_one_small_file_per_date(spark, scratch):
+    rows = spark.range(4000).repartition(16).selectExpr(
+        "id", "id account_id", "id follower_count", "'' profile_pic_url", "'' full_name", "'' biography",
+        "timestampadd(DAY, cast(id % 20 as int), timestamp_ntz'2026-03-01 10:00:00') checked_at", "id request_id")
+    target = append_snapshots(rows, str(scratch / "history"), "b1")
+    assert len(list(Path(target).glob("checked_date=*/*.parquet"))) == 20
+    assert_same_rows(read_history(spark, target).drop("checked_date").collect(), rows.collect(), "appended")
+
+
 def test_failure_streaks_hand_case(spark):
     use_profile_semantics(spark)
     t = datetime(2024, 1, 1)
